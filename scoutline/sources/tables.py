@@ -8,7 +8,6 @@ path is always an argument.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,15 +167,3 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     else:
         reader = reader.option("basePath", path)
     return reader.parquet(path)
-
-
-def working_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """A new folder for one run of ``job`` under ``root`` or the session's ``spark.checkpoint.dir``.
-
-    The checkpoint folder is the cluster's shared storage; a job never writes to a
-    machine-local folder unless the caller passes one as ``root``.
-    """
-    base = root or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("no output root given and spark.checkpoint.dir is unset")
-    return f"{base.rstrip('/')}/scoutline-{job}-{uuid.uuid4().hex[:12]}"
