@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.numbers import days_before, leading_date, round_half_up
 from ..operators.select import top_k, with_share
 
-DEAL_ORDER_TAIL = [F.col("article_id").asc(), F.col("ingestion_date").desc(), F.col("source").asc()]
+def deal_order_tail() -> list[F.Column]:
+    """Tie-breaks of deal lists: article id, newest ingestion, source."""
+    return [F.col("article_id").asc(), F.col("ingestion_date").desc(), F.col("source").asc()]
 
 
 def _published_since(as_of: dt.date, days: int) -> F.Column:
@@ -32,7 +34,7 @@ def regional_overview(trends: DataFrame) -> DataFrame:
 
 
 def recent_funding_rounds(tracker: DataFrame, as_of: dt.date, days: int = 30, k: int = 20) -> DataFrame:
-    order = [F.col("published_date").desc(), *DEAL_ORDER_TAIL]
+    order = [F.col("published_date").desc(), *deal_order_tail()]
     return top_k(tracker.filter(_published_since(as_of, days)), order, k).select(
         "rank", "title", "funding_round", F.col("funding_amount_millions").alias("amount_usd_millions"), "region",
         "mentioned_companies", "published_date", "source",
@@ -107,7 +109,7 @@ def hiring_vs_layoffs(daily: DataFrame) -> DataFrame:
 
 
 def high_value_deals(tracker: DataFrame, min_millions: float = 10.0, k: int = 25) -> DataFrame:
-    order = [F.col("funding_amount_millions").desc(), F.col("published_date").desc_nulls_last(), *DEAL_ORDER_TAIL]
+    order = [F.col("funding_amount_millions").desc(), F.col("published_date").desc_nulls_last(), *deal_order_tail()]
     return top_k(tracker.filter(F.col("funding_amount_millions") >= min_millions), order, k).select(
         "rank", "title", "funding_round", "funding_amount_millions", "region", "mentioned_companies", "url",
         "published_date",
@@ -159,7 +161,7 @@ def top_headlines(silver: DataFrame, as_of: dt.date, days: int = 7, k: int = 30)
 
 
 def latest_deals(tracker: DataFrame, k: int = 10) -> DataFrame:
-    order = [F.col("published_date").desc_nulls_last(), *DEAL_ORDER_TAIL]
+    order = [F.col("published_date").desc_nulls_last(), *deal_order_tail()]
     return top_k(tracker, order, k).select("rank", "title", "funding_round", "funding_amount_millions", "region")
 
 
@@ -174,7 +176,7 @@ def deals_this_week(tracker: DataFrame, as_of: dt.date, days: int = 7) -> DataFr
 def biggest_deals_this_month(tracker: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame:
     first = as_of.replace(day=1)
     recent = tracker.filter(leading_date(F.col("published_date")) >= F.lit(first))
-    order = [F.col("funding_amount_millions").desc_nulls_last(), F.col("published_date").desc(), *DEAL_ORDER_TAIL]
+    order = [F.col("funding_amount_millions").desc_nulls_last(), F.col("published_date").desc(), *deal_order_tail()]
     return top_k(recent, order, k).select("rank", "title", "funding_amount_millions", "region", "url")
 
 

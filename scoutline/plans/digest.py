@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import rules, text
 from ..functions.numbers import days_before, leading_date, one_decimal_text
 from ..operators.select import top_k
-from .leads import OPPORTUNITY_ORDER
+from .leads import opportunity_order
 
 DIGEST_OPPORTUNITY_COLUMNS = [
     "rank", "article_id", "title", "source", "region", "opportunity_score", "opportunity_signals", "funding_round",
@@ -24,8 +24,12 @@ LEAD_COLUMNS = [
     "company", "region", "mention_count", "funding_signals", "expansion_signals", "leadership_signals",
     "latest_funding_round", "latest_funding_amount", "last_mentioned", "all_signals", "total_signals",
 ]
-COMPANY_ORDER = [F.col("total_signals").desc(), F.col("last_mentioned").desc_nulls_last(), F.col("company").asc(),
-                 F.col("region").asc_nulls_first()]
+
+
+def company_order() -> list[F.Column]:
+    """Order of digest companies: most signals, latest mention, then company and region."""
+    return [F.col("total_signals").desc(), F.col("last_mentioned").desc_nulls_last(), F.col("company").asc(),
+            F.col("region").asc_nulls_first()]
 
 
 def digest_opportunities(opps: DataFrame, as_of: dt.date, days: int = 1, min_score: int = 5, k: int = 10) -> DataFrame:
@@ -33,7 +37,7 @@ def digest_opportunities(opps: DataFrame, as_of: dt.date, days: int = 1, min_sco
     recent = opps.filter(
         (F.col("ingestion_date") >= F.lit(days_before(as_of, days))) & (F.col("opportunity_score") >= min_score)
     )
-    return top_k(recent, OPPORTUNITY_ORDER, k).select(*DIGEST_OPPORTUNITY_COLUMNS)
+    return top_k(recent, opportunity_order(), k).select(*DIGEST_OPPORTUNITY_COLUMNS)
 
 
 def digest_companies(leads: DataFrame, as_of: dt.date, days: int = 1, min_signals: int = 2, k: int = 10) -> DataFrame:
@@ -42,7 +46,7 @@ def digest_companies(leads: DataFrame, as_of: dt.date, days: int = 1, min_signal
         (leading_date(F.col("last_mentioned")) >= F.lit(days_before(as_of, days)).cast("date"))
         & (F.col("total_signals") >= min_signals)
     )
-    return top_k(recent, COMPANY_ORDER, k).select("rank", *LEAD_COLUMNS)
+    return top_k(recent, company_order(), k).select("rank", *LEAD_COLUMNS)
 
 
 def funding_text(round_col: F.Column, amount: F.Column) -> F.Column:

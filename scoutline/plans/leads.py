@@ -26,11 +26,13 @@ OPPORTUNITY_COLUMNS = [
 
 SIGNAL_LABELS_SORTED = sorted(label for label, _, _ in rules.OPPORTUNITY_SIGNALS)
 
-# Default order of opportunity lists: best score, newest publication, then stable keys.
-OPPORTUNITY_ORDER = [
-    F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last(), F.col("article_id").asc(),
-    F.col("ingestion_date").desc(), F.col("source").asc(), F.col("title").asc(),
-]
+
+def opportunity_order() -> list[F.Column]:
+    """Default order of opportunity lists: best score, newest publication, then stable keys."""
+    return [
+        F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last(), F.col("article_id").asc(),
+        F.col("ingestion_date").desc(), F.col("source").asc(), F.col("title").asc(),
+    ]
 
 
 def gold_cto_opportunities(scored: DataFrame, min_signals: int = 2, min_score: int = 5) -> DataFrame:
@@ -78,7 +80,7 @@ def _funding_millions(col: str = "funding_amount_usd") -> F.Column:
 
 
 def top_opportunities(opps: DataFrame, min_score: int = 7, k: int = 25) -> DataFrame:
-    ranked = top_k(opps.filter(F.col("opportunity_score") >= min_score), OPPORTUNITY_ORDER, k)
+    ranked = top_k(opps.filter(F.col("opportunity_score") >= min_score), opportunity_order(), k)
     return ranked.select(
         "rank", "title", "opportunity_score", "opportunity_signals", "region", "funding_round",
         _funding_millions().alias("funding_millions"), "mentioned_companies", "url", "published_date",
@@ -204,7 +206,7 @@ def company_watchlist(leads: DataFrame, as_of: dt.date, days: int = 30, k: int =
 
 
 def high_score_opportunities(opps: DataFrame, min_score: int = 7, k: int = 20) -> DataFrame:
-    ranked = top_k(opps.filter(F.col("opportunity_score") >= min_score), OPPORTUNITY_ORDER, k)
+    ranked = top_k(opps.filter(F.col("opportunity_score") >= min_score), opportunity_order(), k)
     return ranked.select("rank", "title", "opportunity_score", "opportunity_signals", "region",
                          "mentioned_companies", "url")
 
