@@ -87,3 +87,9 @@ def news_run_summary(spark, base):
 def job_run_summary(spark, base):
     payloads = _inputs(spark, base)[0]
     return run_summary(job_pages.to_bronze_jobs(job_pages.job_rows(payloads)), with_regions=False)
+
+
+def lenient_feed_parse(spark, base):
+    """Bronze articles of live feeds with malformed entries repaired instead of rejected."""
+    payloads, registry = _inputs(spark, base)
+    return feeds.lenient_articles(payloads, registry)

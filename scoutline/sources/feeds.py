@@ -193,3 +193,47 @@ def feed_rejects(payloads: DataFrame, registry: DataFrame) -> DataFrame:
             "entry is not well-formed XML"
         ).alias("reason"),
     )
+
+
+def repair_markup(entry_xml: Column) -> Column:
+    """Repair the usual feed breakage the way lenient feed readers do.
+
+    Named HTML entities become numeric references, stray ampersands are escaped, and a
+    text-only element closed by a mistyped end tag is closed by its own name.
+    """
+    fixed = entry_xml
+    for name, code in markup.HTML_ENTITIES:
+        if name not in ("amp", "lt", "gt", "quot", "apos"):
+            fixed = F.replace(fixed, F.lit(f"&{name};"), F.lit(f"&#{code};"))
+    fixed = F.regexp_replace(fixed, r"&(?!#[0-9]+;|#[xX][0-9a-fA-F]+;|[A-Za-z][A-Za-z0-9]*;)", "&amp;")
+    fixed = F.regexp_replace(fixed, r"&(?!#|amp;|lt;|gt;|quot;|apos;)([A-Za-z][A-Za-z0-9]*);", "&amp;$1;")
+    return F.regexp_replace(
+        fixed,
+        r"<([A-Za-z][\w:.-]*+)([^<>]*)>([^<]*)</(?!\1[\s>])[A-Za-z][\w:.-]*+\s*>",
+        "<$1$2>$3</$1>",
+    )
+
+
+def lenient_articles(payloads: DataFrame, registry: DataFrame) -> DataFrame:
+    """Bronze article rows of every entry of a live-feed payload, repairing malformed ones.
+
+    Well-formed entries load as in ``bronze_articles``; a malformed entry is repaired
+    with ``repair_markup`` and loads when the repair makes it well-formed, flagged
+    ``repaired``. Entries that stay broken are left out.
+    """
+    entries = entries_of(live_payloads(payloads, registry)).filter(F.col("entry_pos").isNotNull())
+    first = entries.withColumn("_p", parse_entry(F.col("entry_xml")))
+    broken = first.filter(F.col("_p._corrupt_record").isNotNull()).withColumn(
+        "_p", parse_entry(repair_markup(F.col("entry_xml")))
+    )
+    parsed = first.filter(F.col("_p._corrupt_record").isNull()).withColumn("repaired", F.lit(False)).unionByName(
+        broken.filter(F.col("_p._corrupt_record").isNull()).withColumn("repaired", F.lit(True))
+    )
+    return parsed.select(
+        *article_fields(),
+        F.col("feed_name").alias("source"),
+        F.col("feed_region").alias("region"),
+        F.col("feed_countries").alias("country_codes"),
+        *_ingestion_fields(F.col("fetched_at")),
+        "repaired",
+    ).select(*RAW_NEWS_COLUMNS, "repaired")
