@@ -75,7 +75,11 @@ def label_array(hits: list[tuple[str, Column]]) -> Column:
 
 def article_categories(title: Column, description: Column) -> Column:
     """News topics of an article, or ['general'] when none hits."""
-    text = joined_lower(title, description)
+    return topics_of(joined_lower(title, description))
+
+
+def topics_of(text: Column) -> Column:
+    """News topics of already lower-cased title-and-description text."""
     hit = {label: has_any(text, kws) for label, kws in rules.ARTICLE_TOPICS}
     hit["hiring"] = hit["hiring"] & ~hit["layoffs"]
     labels = label_array([(label, hit[label]) for label, _ in rules.ARTICLE_TOPICS])
@@ -103,7 +107,11 @@ def mentioned_companies(title: Column) -> Column:
 
 def opportunity_signals(title: Column, description: Column, content: Column) -> Column:
     """Hiring-opportunity signals of an article; [] when none hits."""
-    text = joined_lower(title, description, content)
+    return signals_of(joined_lower(title, description, content))
+
+
+def signals_of(text: Column) -> Column:
+    """Hiring-opportunity signals of already lower-cased article text."""
     return label_array([(label, has_any(text, kws)) for label, kws, _ in rules.OPPORTUNITY_SIGNALS])
 
 

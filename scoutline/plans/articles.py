@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules, text
@@ -46,6 +46,16 @@ def resolve_run_time(as_of: dt.date, run_time: str | dt.datetime | None) -> dt.d
     return dt.datetime.fromisoformat(str(run_time))
 
 
+def once_per_row(df: DataFrame, keep: list[str], derived: list[Column]) -> DataFrame:
+    """Columns ``keep`` plus ``derived``, each derived expression evaluated exactly once per row.
+
+    The derived values come out of a one-element ``inline`` generator. Filters on them
+    cannot be pushed below it, so an expensive rule is never copied into a pushed-down
+    filter and evaluated again; filters on the kept input columns still reach the scan.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*derived))))
+
+
 def silver_articles(raw: DataFrame, as_of: str | dt.date, run_time: str | dt.datetime | None = None) -> DataFrame:
     """Enrich every bronze article; one output row per input row, repeats kept."""
     as_of_d = as_date(as_of)
@@ -53,14 +63,18 @@ def silver_articles(raw: DataFrame, as_of: str | dt.date, run_time: str | dt.dat
     lowered = raw.select(
         *RAW_NEWS_COLUMNS,
         text.article_text(F.col("title"), F.col("description"), F.col("content")).alias("_full"),
+        text.joined_lower(F.col("title"), F.col("description")).alias("_title_description"),
     )
-    enriched = lowered.select(
-        *RAW_NEWS_COLUMNS,
-        text.funding_round(F.col("_full")).alias("funding_round"),
-        text.funding_amount(F.col("_full")).alias("funding_amount_usd"),
-        text.article_categories(F.col("title"), F.col("description")).alias("article_categories"),
-        text.mentioned_companies(F.col("title")).alias("mentioned_companies"),
-        F.try_to_timestamp(F.col("published_date")).alias("published_timestamp"),
+    enriched = once_per_row(
+        lowered,
+        RAW_NEWS_COLUMNS,
+        [
+            text.funding_round(F.col("_full")).alias("funding_round"),
+            text.funding_amount(F.col("_full")).alias("funding_amount_usd"),
+            text.topics_of(F.col("_title_description")).alias("article_categories"),
+            text.mentioned_companies(F.col("title")).alias("mentioned_companies"),
+            F.try_to_timestamp(F.col("published_date")).alias("published_timestamp"),
+        ],
     )
     return enriched.select(
         *RAW_NEWS_COLUMNS,
@@ -80,10 +94,11 @@ def silver_articles(raw: DataFrame, as_of: str | dt.date, run_time: str | dt.dat
 
 def score_opportunities(silver: DataFrame) -> DataFrame:
     """Add hiring signals, their count, five signal flags and the weighted score."""
-    signals = silver.withColumn(
-        "opportunity_signals",
-        text.opportunity_signals(F.col("title"), F.col("description"), F.col("content")),
+    columns = silver.columns
+    lowered = silver.select(
+        *columns, text.joined_lower(F.col("title"), F.col("description"), F.col("content")).alias("_text")
     )
+    signals = once_per_row(lowered, columns, [text.signals_of(F.col("_text")).alias("opportunity_signals")])
     flags = [F.array_contains("opportunity_signals", s).alias(c) for s, c in rules.SIGNAL_FLAGS]
     return signals.select(
         "*",
