@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import days_before, leading_date, round_half_up
@@ -243,3 +243,23 @@ def deal_articles(silver: DataFrame, n: int = 10) -> DataFrame:
         "source", "title", "funding_round", "funding_amount_usd", "article_categories", "mentioned_companies",
         "region", "published_date",
     ).limit(n)
+
+
+def funding_by_month(tracker: DataFrame) -> DataFrame:
+    """Funding deals per feed region and publication month, with the change from the previous month.
+
+    The month-over-month window runs after the aggregation, over one row per region
+    and month, so it never sees article rows.
+    """
+    monthly = (
+        tracker.filter(leading_date(F.col("published_date")).isNotNull())
+        .groupBy("region", F.substring("published_date", 1, 7).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("deal_count"),
+            F.sum("funding_amount_millions").alias("total_millions"),
+        )
+    )
+    previous = F.lag("total_millions").over(Window.partitionBy("region").orderBy("month"))
+    return monthly.withColumn("previous_total_millions", previous).withColumn(
+        "change_millions", round_half_up(F.col("total_millions") - F.col("previous_total_millions"), 2)
+    ).orderBy(F.col("region").asc_nulls_first(), "month")

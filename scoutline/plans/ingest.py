@@ -58,9 +58,25 @@ def bronze_articles(spark, base, limit: int | None = None):
     return feeds.to_bronze(feeds.bronze_articles(payloads, registry, limit))
 
 
+def all_rejects(payloads: DataFrame, registry: DataFrame) -> DataFrame:
+    """Quarantined entries, cards and empty bodies of live feeds and the three job boards."""
+    return feeds.feed_rejects(payloads, registry).unionByName(job_pages.job_rejects(payloads))
+
+
 def ingest_rejects(spark, base):
     payloads, registry = _inputs(spark, base)
-    return feeds.feed_rejects(payloads, registry).unionByName(job_pages.job_rejects(payloads))
+    return all_rejects(payloads, registry).select("payload_id", "entry_pos", "kind", "reason")
+
+
+def ingest_reject_summary(spark, base):
+    """Quarantined units per source, kind and reason, to watch feed health."""
+    payloads, registry = _inputs(spark, base)
+    return (
+        all_rejects(payloads, registry)
+        .groupBy("source", "kind", "reason")
+        .agg(F.count(F.lit(1)).alias("rejects"), F.countDistinct("payload_id").alias("payloads"))
+        .orderBy(F.col("rejects").desc(), "source", "kind", "reason")
+    )
 
 
 def job_search_plan(spark, base, days: int = 7):
@@ -80,8 +96,14 @@ def jobs_from_remote_feed(spark, base):
 
 
 def news_run_summary(spark, base):
-    rows = bronze_articles(spark, base)
-    return run_summary(rows, with_regions=True)
+    """Summary of a news run over all payloads; a run that loads no row fails."""
+    summary = run_summary(bronze_articles(spark, base), with_regions=True)
+    return summary.withColumn(
+        "rows_fetched",
+        F.when(F.col("rows_fetched") > 0, F.col("rows_fetched")).otherwise(
+            F.raise_error(F.lit("news ingestion loaded no row")).cast("bigint")
+        ),
+    )
 
 
 def job_run_summary(spark, base):

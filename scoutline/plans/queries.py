@@ -176,6 +176,10 @@ def top_headlines(spark, base, as_of=None):
     return dashboards.top_headlines(t.silver, t.as_of)
 
 
+def funding_by_month(spark, base, as_of=None):
+    return dashboards.funding_by_month(NewsTables(spark, base, as_of).tracker)
+
+
 def latest_deals(spark, base, as_of=None):
     return dashboards.latest_deals(NewsTables(spark, base, as_of).tracker)
 

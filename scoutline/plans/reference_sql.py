@@ -265,6 +265,14 @@ CONTENT_FRESHNESS = (
     f"CAST(date_diff('day', CAST(max(ingestion_date) AS DATE), {AS_OF}) AS INTEGER) AS days_since_update "
     "FROM raw_news_articles GROUP BY source, region"
 )
+FUNDING_BY_MONTH = _with(*NEWS, TRACKER) + (
+    "SELECT region, month, deal_count, total_millions, "
+    "lag(total_millions) OVER (PARTITION BY region ORDER BY month) AS previous_total_millions, "
+    f"{_round('total_millions - lag(total_millions) OVER (PARTITION BY region ORDER BY month)', 2)} "
+    "AS change_millions FROM (SELECT region, left(published_date, 7) AS month, count(*)::BIGINT AS deal_count, "
+    "sum(funding_amount_millions) AS total_millions FROM tracker "
+    "WHERE TRY_CAST(left(published_date, 10) AS DATE) IS NOT NULL GROUP BY ALL)"
+)
 MOST_ACTIVE_REGIONS = _with(*NEWS, TRENDS) + "SELECT region, funding_count, total_funding_billions FROM trends"
 TRENDING_COMPANIES = _with(*NEWS, MENTIONS) + (
     "SELECT company, region, mention_count, funding_mentions FROM mentions "
@@ -460,6 +468,7 @@ BY_QUERY: dict[str, str] = {
     "weekly_summary": WEEKLY_SUMMARY,
     "content_freshness": CONTENT_FRESHNESS,
     "most_active_regions": MOST_ACTIVE_REGIONS,
+    "funding_by_month": FUNDING_BY_MONTH,
     "trending_companies": TRENDING_COMPANIES,
     "job_market_health": JOB_MARKET_HEALTH,
     "ingestion_monitor": INGESTION_MONITOR,

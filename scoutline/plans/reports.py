@@ -131,7 +131,9 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
         F.count_if(url.isNull() | ~(url.startswith("http://") | url.startswith("https://"))).alias("bad_url"),
         F.count_if(F.coalesce(~region_ok, F.lit(True))).alias("bad_region"),
     )
-    distinct_rows = raw.select(*RAW_NEWS_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
+    distinct_rows = raw.select(row_digest(RAW_NEWS_COLUMNS).alias("_d")).distinct().agg(
+        F.count(F.lit(1)).alias("_distinct_rows")
+    )
     return stats.crossJoin(distinct_rows).select(
         "total_rows", "distinct_ids", (F.col("total_rows") - F.col("distinct_ids")).alias("repeated_id_rows"),
         (F.col("total_rows") - F.col("_distinct_rows")).alias("exact_repeat_rows"),
@@ -139,6 +141,15 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's JSON form (NULL fields omitted, names kept), so distinct rows differ.
+
+    Counting distinct digests shuffles 32 bytes per row instead of the whole row with
+    its article text; two different rows share a digest with negligible probability.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def dedup_news(raw: DataFrame) -> DataFrame:
     """One bronze row per article id: the most recently ingested; ties to the smallest source, then title."""
     order = [newest_first(F.col("ingestion_timestamp")), F.col("source"), F.col("title")]

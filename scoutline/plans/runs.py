@@ -104,7 +104,7 @@ def ingest_news(spark: SparkSession, payloads: DataFrame, registry: DataFrame, w
     stage = f"{warehouse}/_staging/news-{uuid.uuid4().hex[:8]}"
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(RAW_NEWS_SCHEMA).parquet(stage)
-    rejects = feeds.feed_rejects(payloads, registry)
+    rejects = feeds.feed_rejects(payloads, registry).select("payload_id", "entry_pos", "kind", "reason", "source")
     rejects.write.mode("append").parquet(f"{warehouse}/ingest_rejects")
     if require_rows:
         _require_rows(staged, "news ingestion")
@@ -126,7 +126,9 @@ def ingest_jobs(spark: SparkSession, payloads: DataFrame, warehouse: str,
     stage = f"{warehouse}/_staging/jobs-{uuid.uuid4().hex[:8]}"
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(RAW_JOBS_SCHEMA).parquet(stage)
-    job_pages.job_rejects(boards).write.mode("append").parquet(f"{warehouse}/ingest_rejects")
+    job_pages.job_rejects(boards).select("payload_id", "entry_pos", "kind", "reason", "source").write.mode(
+        "append"
+    ).parquet(f"{warehouse}/ingest_rejects")
     if boards.limit(1).count() == 0:
         return staged, None
     batch = append_batch(staged, boards.select("payload_id"), table_root, ledger_root, JOB_PARTITIONS)
