@@ -1,10 +1,10 @@
 """High-priority opportunities, company leads and the lead lists built on them.
 
 Company leads aggregate the signal counts of every scored article per company and
-region. The reference behaviour lists every signal of every mention; collecting
-those lists would put all mentions of a hot company into one buffer, so the
-aggregate keeps one counter per signal and rebuilds the sorted list at the end with
-``array_repeat``. The result is identical and the shuffle state stays bounded.
+region. A lead lists every signal of every mention; collecting those lists would put
+all mentions of a hot company into one buffer, so the aggregate keeps one counter per
+signal and rebuilds the sorted list at the end with ``array_repeat``. The result is
+identical and the shuffle state stays bounded.
 """
 
 from __future__ import annotations

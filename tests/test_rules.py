@@ -1,4 +1,7 @@
-"""Rule cases worked out by hand from the rule definitions, including the kept quirks."""
+"""Rule cases worked out by hand from the rule definitions, including the kept quirks.
+
+All headlines, companies, job titles and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
