@@ -24,6 +24,7 @@ from ..operators.select import one_per_key
 from ..sources import feeds, job_pages, storage
 from ..sources.tables import (
     RAW_JOBS_REQUIRED,
+    append_partitioned,
     RAW_JOBS_SCHEMA,
     RAW_NEWS_REQUIRED,
     RAW_NEWS_SCHEMA,
@@ -173,7 +174,7 @@ def incremental_news_ingest(spark: SparkSession, base: str, warehouse: str | Non
     stage = f"{wh}/_staging/incremental-{uuid.uuid4().hex[:8]}"
     new_rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(RAW_NEWS_SCHEMA).parquet(stage)
-    staged.repartition(*NEWS_PARTITIONS).write.mode("append").partitionBy(*NEWS_PARTITIONS).parquet(target)
+    append_partitioned(staged, target, NEWS_PARTITIONS)
     return staged
 
 

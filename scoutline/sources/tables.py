@@ -125,8 +125,12 @@ def spread(df: DataFrame) -> DataFrame:
     row group is scanned by one task and its text rules would run on one core. Large
     tables scan in many tasks and pass through unchanged, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
@@ -144,14 +148,24 @@ def conform(df: DataFrame, schema: StructType, required: list[str]) -> DataFrame
     return df.select(*cols)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition, letting adaptive execution size the tasks.
+
+    The rebalance hint clusters rows of one partition value together, so each writes
+    few files, while adaptive execution splits a value that holds a large share of the
+    rows (a hot source on a busy day) over several tasks and merges small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append rows to a partitioned Parquet table, one file set per partition value."""
-    (df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path))
+    """Append rows to a partitioned Parquet table."""
+    for_partitioned_write(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace a whole partitioned table and its schema."""
-    (df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path))
+    for_partitioned_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
