@@ -59,3 +59,13 @@ def with_share(df: DataFrame, group: list[str], value: str, name: str, places: i
     """Add ``value`` as a percentage of its group's total, rounded half away from zero."""
     total = F.sum(F.col(value)).over(Window.partitionBy(*[F.col(g) for g in group]))
     return df.withColumn(name, F.round(F.lit(100.0) * F.col(value) / total, places))
+
+
+def table_preview(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The leading ``n`` rows of a table in its own order (a per-partition top-n, then a merge)."""
+    return df.orderBy(*order).limit(n)
+
+
+def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct combinations of ``columns``; map-side combined before the shuffle."""
+    return df.select(*columns).distinct()

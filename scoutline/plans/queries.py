@@ -436,3 +436,32 @@ def jobs_ingested_on(spark, base, as_of=None):
     return t.raw.filter(F.col("ingestion_date") == F.lit(day.isoformat())).select(
         "source", "title", "company", "location", "search_title"
     ).limit(20)
+
+
+# SQL access.
+
+
+def register_views(spark: SparkSession, base: str, as_of=None, run_time=None) -> list[str]:
+    """Register the bronze, silver and gold tables as temporary views for SQL users.
+
+    Views are plans, not copies: each query over a view reads the input tables again.
+    Returns the view names.
+    """
+    news = NewsTables(spark, base, as_of, run_time)
+    job_tables = JobTables(spark, base, run_time)
+    views = {
+        "raw_news_articles": news.raw,
+        "raw_job_postings": job_tables.raw,
+        "silver_articles": news.silver,
+        "silver_job_postings": job_tables.silver,
+        "gold_daily_activity": news.daily,
+        "gold_funding_tracker": news.tracker,
+        "gold_regional_trends": news.trends,
+        "gold_company_mentions": news.mentions,
+        "gold_category_analysis": news.categories,
+        "gold_cto_opportunities": news.opportunities,
+        "gold_company_leads": news.company_leads,
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

@@ -181,3 +181,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
     else:
         reader = reader.option("basePath", path)
     return reader.parquet(path)
+
+
+def ensure_table(spark: SparkSession, name: str, schema: StructType, path: str,
+                 partition_by: list[str] | None = None) -> None:
+    """Create a catalog table ``name`` over Parquet files at ``path`` unless it exists.
+
+    ``name`` may carry a namespace (``news.raw_news_articles``); the namespace is created
+    too. Existing tables are left as they are.
+    """
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partitioned} LOCATION '{path}'"
+    )

@@ -89,3 +89,23 @@ def test_derived_filters_stay_above_the_rules(spark, data_dir):
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "Contains" not in scan
     assert plan.count("lower(concat_ws") == 3
+
+
+def test_views_answer_sql(spark, data_dir):
+    names = queries.register_views(spark, f"{data_dir}/sf0.01")
+    assert len(names) == 11
+    row = spark.sql("SELECT count(*) AS n FROM gold_regional_trends").first()
+    assert row.n == queries.gold_regional_trends(spark, f"{data_dir}/sf0.01").count()
+
+
+def test_ensure_table_creates_once(spark, data_dir):
+    import uuid
+
+    from scoutline.sources import storage
+    from scoutline.sources.tables import RAW_JOBS_SCHEMA, ensure_table
+
+    path = f"{storage.checkpoint_root(spark)}/ensure-{uuid.uuid4().hex[:8]}"
+    name = f"jobs_{uuid.uuid4().hex[:8]}"
+    ensure_table(spark, name, RAW_JOBS_SCHEMA, path, ["source", "ingestion_date"])
+    ensure_table(spark, name, RAW_JOBS_SCHEMA, path, ["source", "ingestion_date"])
+    assert spark.table(name).columns[-2:] == ["source", "ingestion_date"]
