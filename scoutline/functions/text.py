@@ -27,6 +27,28 @@ def has_any(text: Column, keywords: list[str]) -> Column:
     return _or([text.contains(k) for k in keywords])
 
 
+# Rules over a named column are built as one SQL expression: a single call to the JVM
+# instead of one per keyword, which keeps plan construction fast for large rule sets.
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def has_any_sql(text_sql: str, keywords: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({text_sql}, {sql_string(k)})" for k in keywords) + ")"
+
+
+def _labels_sql(hits: list[tuple[str, str]]) -> str:
+    cases = ", ".join(f"CASE WHEN {cond} THEN {sql_string(label)} END" for label, cond in hits)
+    return f"array_compact(array({cases}))"
+
+
 def joined_lower(*parts: Column) -> Column:
     """Lower-cased parts joined by one space, NULL read as ''."""
     return F.lower(F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts]))
@@ -78,8 +100,13 @@ def article_categories(title: Column, description: Column) -> Column:
     return topics_of(joined_lower(title, description))
 
 
-def topics_of(text: Column) -> Column:
-    """News topics of already lower-cased title-and-description text."""
+def topics_of(text: Column | str) -> Column:
+    """News topics of already lower-cased title-and-description text (a Column or a column name)."""
+    if isinstance(text, str):
+        hits = {label: has_any_sql(_name(text), kws) for label, kws in rules.ARTICLE_TOPICS}
+        hits["hiring"] = f"({hits['hiring']} AND NOT {hits['layoffs']})"
+        labels = _labels_sql([(label, hits[label]) for label, _ in rules.ARTICLE_TOPICS])
+        return F.expr(f"coalesce(nullif({labels}, array()), array({sql_string(rules.TOPIC_FALLBACK)}))")
     hit = {label: has_any(text, kws) for label, kws in rules.ARTICLE_TOPICS}
     hit["hiring"] = hit["hiring"] & ~hit["layoffs"]
     labels = label_array([(label, hit[label]) for label, _ in rules.ARTICLE_TOPICS])
@@ -110,8 +137,10 @@ def opportunity_signals(title: Column, description: Column, content: Column) ->
     return signals_of(joined_lower(title, description, content))
 
 
-def signals_of(text: Column) -> Column:
-    """Hiring-opportunity signals of already lower-cased article text."""
+def signals_of(text: Column | str) -> Column:
+    """Hiring-opportunity signals of already lower-cased article text (a Column or a column name)."""
+    if isinstance(text, str):
+        return F.expr(_labels_sql([(label, has_any_sql(_name(text), kws)) for label, kws, _ in rules.OPPORTUNITY_SIGNALS]))
     return label_array([(label, has_any(text, kws)) for label, kws, _ in rules.OPPORTUNITY_SIGNALS])
 
 
@@ -208,3 +237,80 @@ def title_slug(title: Column) -> Column:
 def careers_link(company: Column, prefix: str = rules.CAREERS_SEARCH_PREFIX) -> Column:
     """Search link: prefix, the company with spaces as '+', then '+careers'. No other encoding."""
     return F.concat(F.lit(prefix), F.replace(company, F.lit(" "), F.lit("+")), F.lit("+careers"))
+
+
+def job_rules(title: str, description: str, location: str, salary: str) -> list[Column]:
+    """Role families, seniority, region and salary range of named job columns, as four columns.
+
+    The same rules as ``job_categories``, ``seniority_level``, ``job_region`` and
+    ``salary_range``, each built as one SQL expression.
+    """
+    t, d, loc = _name(title), _name(description), _name(location)
+    lower_title = f"lower({t})"
+    both = f"lower(concat_ws(' ', coalesce({t}, ''), coalesce({d}, '')))"
+    scopes = {"title": lower_title, "title_description": both}
+    families = _labels_sql([(label, has_any_sql(scopes[scope], kws)) for label, scope, kws in rules.JOB_FAMILIES])
+    categories = (
+        f"CASE WHEN {t} IS NULL OR {t} = '' THEN CAST(array() AS array<string>) "
+        f"ELSE coalesce(nullif({families}, array()), array({sql_string(rules.JOB_FAMILY_FALLBACK)})) END"
+    )
+
+    def first(text_sql: str, table: list, fallback: str, empty: str, raw: str) -> str:
+        branches = " ".join(f"WHEN {has_any_sql(text_sql, e[1])} THEN {sql_string(e[0])}" for e in table)
+        return (f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN {sql_string(empty)} "
+                f"ELSE CASE {branches} ELSE {sql_string(fallback)} END END")
+
+    level = first(lower_title, rules.SENIORITY_LEVELS, rules.SENIORITY_FALLBACK, rules.SENIORITY_EMPTY, t)
+    region = first(f"lower({loc})", rules.JOB_REGIONS, rules.JOB_REGION_FALLBACK, rules.JOB_REGION_EMPTY, loc)
+    return [
+        F.expr(categories).alias("job_categories"),
+        F.expr(level).alias("seniority_level"),
+        F.expr(region).alias("region"),
+        salary_range(F.col(description), F.col(salary)).alias("salary_range"),
+    ]
+
+
+def funding_round_of(text: str) -> Column:
+    """``funding_round`` over a named lower-cased text column, as one expression."""
+    t = _name(text)
+    branches = []
+    for pattern, label in rules.ROUND_PATTERNS:
+        if label is None:
+            hit = f"regexp_extract({t}, {sql_string(pattern)}, 1)"
+            branches.append(f"WHEN {hit} <> '' THEN upper({hit})")
+        else:
+            branches.append(f"WHEN contains({t}, {sql_string(pattern)}) THEN {sql_string(label)}")
+    return F.expr("CASE " + " ".join(branches) + " END")
+
+
+def funding_amount_of(text: str) -> Column:
+    """``funding_amount`` over a named lower-cased text column, as one expression."""
+    t = _name(text)
+    parts = [
+        f"try_cast(nullif(regexp_extract({t}, {sql_string(pattern)}, 1), '') AS DOUBLE) * CAST({unit!r} AS DOUBLE)"
+        for pattern, unit in rules.AMOUNT_PATTERNS
+    ]
+    return F.expr("coalesce(" + ", ".join(parts) + ")")
+
+
+def words_of(title: Column) -> Column:
+    """The headline split on runs of Unicode white space, empty pieces dropped."""
+    return F.filter(F.split(F.coalesce(title, F.lit("")), WHITESPACE_RUN), lambda w: w != "")
+
+
+def companies_of(words: str) -> Column:
+    """``mentioned_companies`` over a named column of headline words, as one expression."""
+    w = _name(words)
+    uppercase = sql_string(r"^\p{IsUppercase}")
+
+    def qualifies(x: str) -> str:
+        return f"(length({x}) > 1 AND {x} RLIKE {uppercase})"
+
+    nxt = f"get({w}, i + 1)"
+    candidates = (
+        f"transform({w}, (x, i) -> CASE WHEN {qualifies('x')} THEN "
+        f"CASE WHEN {qualifies(nxt)} THEN concat_ws(' ', x, {nxt}) ELSE x END END)"
+    )
+    stop = "array(" + ", ".join(sql_string(s) for s in rules.COMPANY_STOP_WORDS) + ")"
+    kept = f"filter({candidates}, c -> c IS NOT NULL AND NOT array_contains({stop}, c))"
+    return F.expr(f"slice(array_distinct({kept}), 1, {rules.MAX_COMPANIES})")

@@ -64,15 +64,16 @@ def silver_articles(raw: DataFrame, as_of: str | dt.date, run_time: str | dt.dat
         *RAW_NEWS_COLUMNS,
         text.article_text(F.col("title"), F.col("description"), F.col("content")).alias("_full"),
         text.joined_lower(F.col("title"), F.col("description")).alias("_title_description"),
+        text.words_of(F.col("title")).alias("_words"),
     )
     enriched = once_per_row(
         lowered,
         RAW_NEWS_COLUMNS,
         [
-            text.funding_round(F.col("_full")).alias("funding_round"),
-            text.funding_amount(F.col("_full")).alias("funding_amount_usd"),
-            text.topics_of(F.col("_title_description")).alias("article_categories"),
-            text.mentioned_companies(F.col("title")).alias("mentioned_companies"),
+            text.funding_round_of("_full").alias("funding_round"),
+            text.funding_amount_of("_full").alias("funding_amount_usd"),
+            text.topics_of("_title_description").alias("article_categories"),
+            text.companies_of("_words").alias("mentioned_companies"),
             F.try_to_timestamp(F.col("published_date")).alias("published_timestamp"),
         ],
     )
@@ -98,7 +99,7 @@ def score_opportunities(silver: DataFrame) -> DataFrame:
     lowered = silver.select(
         *columns, text.joined_lower(F.col("title"), F.col("description"), F.col("content")).alias("_text")
     )
-    signals = once_per_row(lowered, columns, [text.signals_of(F.col("_text")).alias("opportunity_signals")])
+    signals = once_per_row(lowered, columns, [text.signals_of("_text").alias("opportunity_signals")])
     flags = [F.array_contains("opportunity_signals", s).alias(c) for s, c in rules.SIGNAL_FLAGS]
     return signals.select(
         "*",
@@ -113,9 +114,19 @@ def load_news(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "raw_news_articles")
 
 
+def as_of_of(spark: SparkSession, base: str, as_of=None) -> dt.date:
+    """The given date, or the latest ingestion date of the bronze articles under ``base``.
+
+    The lookup reads the ingestion-date column of the plain scan, with no reshuffle.
+    """
+    if as_of is not None:
+        return as_date(as_of)
+    return resolve_as_of(read_table(spark, base, "raw_news_articles", spread_small=False), None)
+
+
 def load_silver(spark: SparkSession, base: str, as_of=None, run_time=None) -> tuple[DataFrame, dt.date]:
     raw = load_news(spark, base)
-    day = resolve_as_of(raw, as_of)
+    day = as_of_of(spark, base, as_of)
     return silver_articles(raw, day, run_time), day
 
 

@@ -33,14 +33,7 @@ def latest_per_url(raw: DataFrame) -> DataFrame:
 
 def enrich_jobs(raw: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Role families, seniority, region, salary range and the remote flag of every row."""
-    region = text.job_region(F.col("location"))
-    enriched = raw.select(
-        *RAW_JOBS_COLUMNS,
-        text.job_categories(F.col("title"), F.col("description")).alias("job_categories"),
-        text.seniority_level(F.col("title")).alias("seniority_level"),
-        region.alias("region"),
-        text.salary_range(F.col("description"), F.col("salary")).alias("salary_range"),
-    )
+    enriched = raw.select(*RAW_JOBS_COLUMNS, *text.job_rules("title", "description", "location", "salary"))
     return enriched.select(
         "*",
         (F.col("region") == "remote").alias("is_remote"),

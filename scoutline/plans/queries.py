@@ -17,6 +17,7 @@ from ..functions import rules
 from ..sources.tables import read_table
 from . import dashboards, digest, jobs, leads, marts, reports
 from .articles import (
+    as_of_of,
     load_news,
     resolve_as_of,
     resolve_run_time,
@@ -33,7 +34,7 @@ class NewsTables:
         self.spark = spark
         self.base = base
         self.raw = load_news(spark, base)
-        self.as_of: dt.date = resolve_as_of(self.raw, as_of)
+        self.as_of: dt.date = as_of_of(spark, base, as_of)
         self.run_time: dt.datetime = resolve_run_time(self.as_of, run_time)
 
     @cached_property
@@ -80,7 +81,8 @@ class JobTables:
         use_utc(spark)
         self.raw = read_table(spark, base, "raw_job_postings")
         if run_time is None:
-            latest = self.raw.agg(F.max("ingestion_date")).first()[0]
+            plain = read_table(spark, base, "raw_job_postings", spread_small=False)
+            latest = plain.agg(F.max("ingestion_date")).first()[0]
             day = dt.date.fromisoformat(latest[:10]) if latest else dt.date(1970, 1, 1)
             run_time = resolve_run_time(day, None)
         self.run_time = resolve_run_time(dt.date(1970, 1, 1), run_time)
@@ -432,7 +434,7 @@ def jobs_with_company_funding(spark, base, as_of=None):
 
 def jobs_ingested_on(spark, base, as_of=None):
     t = JobTables(spark, base)
-    day = resolve_as_of(load_news(spark, base), as_of)
+    day = as_of_of(spark, base, as_of)
     return t.raw.filter(F.col("ingestion_date") == F.lit(day.isoformat())).select(
         "source", "title", "company", "location", "search_title"
     ).limit(20)

@@ -109,13 +109,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table by name; bronze and input tables get their fixed schema, others their own."""
+def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read a table by name; bronze and input tables get their fixed schema, others their own.
+
+    With ``spread_small`` a table scanned by fewer tasks than the cluster has cores is
+    spread over the cores (see ``spread``); pass False for cheap column lookups.
+    """
     path = table_path(base, name)
     schema = SCHEMAS.get(name)
     reader = spark.read.option("mergeSchema", "true")
     df = reader.schema(schema).parquet(path) if schema is not None else reader.parquet(path)
-    return spread(df)
+    return spread(df) if spread_small else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -179,3 +179,34 @@ def test_url_helpers(spark):
     rows = df.select(text.strip_query(F.col("u")).alias("s"), text.url_id(F.col("u")).alias("h")).collect()
     assert rows[0].s == "https://a.example/x"
     assert rows[1].h == "d41d8cd98f00b204e9800998ecf8427e"
+
+
+def test_named_column_rules_match_column_rules(spark, data_dir):
+    """The one-expression forms used by the silver jobs agree with the Column forms."""
+    from scoutline.sources.tables import read_table
+
+    news = read_table(spark, f"{data_dir}/odd", "raw_news_articles").select("title", "description", "content")
+    lowered = news.select(
+        "title",
+        text.joined_lower(F.col("title"), F.col("description")).alias("td"),
+        text.joined_lower(F.col("title"), F.col("description"), F.col("content")).alias("tdc"),
+        text.article_text(F.col("title"), F.col("description"), F.col("content")).alias("full"),
+        text.words_of(F.col("title")).alias("words"),
+    )
+    differ = lowered.filter(
+        ~text.topics_of("td").eqNullSafe(text.topics_of(F.col("td")))
+        | ~text.signals_of("tdc").eqNullSafe(text.signals_of(F.col("tdc")))
+        | ~text.funding_round_of("full").eqNullSafe(text.funding_round(F.col("full")))
+        | ~text.funding_amount_of("full").eqNullSafe(text.funding_amount(F.col("full")))
+        | ~text.companies_of("words").eqNullSafe(text.mentioned_companies(F.col("title")))
+    )
+    assert differ.count() == 0
+    job = read_table(spark, f"{data_dir}/odd", "raw_job_postings")
+    named = job.select(*text.job_rules("title", "description", "location", "salary"))
+    columns = job.select(
+        text.job_categories(F.col("title"), F.col("description")).alias("job_categories"),
+        text.seniority_level(F.col("title")).alias("seniority_level"),
+        text.job_region(F.col("location")).alias("region"),
+        text.salary_range(F.col("description"), F.col("salary")).alias("salary_range"),
+    )
+    assert named.exceptAll(columns).count() == 0 and columns.exceptAll(named).count() == 0
