@@ -115,3 +115,44 @@ def jobs_with_company_funding(silver: DataFrame, leads: DataFrame) -> DataFrame:
         F.coalesce(F.col("lead_signals"), F.lit(0)).cast("bigint").alias("lead_signals"),
         F.coalesce(F.col("matching_leads"), F.lit(0)).cast("bigint").alias("matching_leads"),
     )
+
+
+SALARY_NUMBER = r"(?i)(\d{1,3})(,\d{3}|k)?"
+
+
+def salary_amount(token: F.Column) -> F.Column:
+    """Amount of one salary number: '120k' is 120000, '90,000' is 90000, '95' is 95."""
+    digits = F.regexp_extract(token, SALARY_NUMBER, 1).try_cast("long")
+    rest = F.lower(F.regexp_extract(token, SALARY_NUMBER, 2))
+    return (
+        F.when(rest == "k", digits * 1000)
+        .when(rest.startswith(","), digits * 1000 + F.substring(rest, 2, 3).try_cast("long"))
+        .otherwise(digits)
+    )
+
+
+def salary_bands(silver: DataFrame) -> DataFrame:
+    """Parsed salary ranges per role family, target region and currency.
+
+    Each posting with a salary range contributes its low and high amounts once per
+    role family; the aggregation is exact and combines map-side.
+    """
+    numbers = F.regexp_extract_all(F.col("salary_range"), F.lit(SALARY_NUMBER), F.lit(0))
+    parsed = silver.filter(F.col("salary_range").isNotNull()).select(
+        F.explode("job_categories").alias("job_category"),
+        "region",
+        F.regexp_extract("salary_range", r"[$€£]", 0).alias("currency"),
+        salary_amount(F.get(numbers, 0)).alias("low"),
+        salary_amount(F.get(numbers, 1)).alias("high"),
+    )
+    return (
+        parsed.groupBy("job_category", "region", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("postings"),
+            F.min("low").alias("min_low"),
+            F.max("high").alias("max_high"),
+            F.round(F.avg("low"), 0).alias("avg_low"),
+            F.round(F.avg("high"), 0).alias("avg_high"),
+        )
+        .orderBy("job_category", "region", "currency")
+    )

@@ -423,6 +423,10 @@ def job_dedup_summary(spark, base):
     return reports.job_dedup_summary(t.raw, t.silver)
 
 
+def salary_bands(spark, base):
+    return jobs.salary_bands(JobTables(spark, base).silver)
+
+
 def dedup_jobs_across_boards(spark, base):
     return jobs.dedup_jobs_across_boards(JobTables(spark, base).silver)
 

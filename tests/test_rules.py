@@ -210,3 +210,11 @@ def test_named_column_rules_match_column_rules(spark, data_dir):
         text.salary_range(F.col("description"), F.col("salary")).alias("salary_range"),
     )
     assert named.exceptAll(columns).count() == 0 and columns.exceptAll(named).count() == 0
+
+
+def test_salary_amounts(spark):
+    from scoutline.plans.jobs import salary_amount
+
+    tokens = ["120k", "150K", "90,000", "95", "1,5"]
+    got = _one(spark, lambda d: salary_amount(F.col("t")), [(t,) for t in tokens], "t string")
+    assert got == [120000, 150000, 90000, 95, 1]
