@@ -19,7 +19,6 @@ from . import dashboards, digest, jobs, leads, marts, reports
 from .articles import (
     as_of_of,
     load_news,
-    resolve_as_of,
     resolve_run_time,
     score_opportunities,
     silver_articles,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from scoutline.plans import ingest, queries, runs
+from scoutline.plans import queries
 from scoutline.plans.articles import (
     article_categories_query,
     funding_amount_query,
