@@ -445,6 +445,168 @@ TOP_JOBS = _with(SILVER_JOBS) + (
     "LIMIT 10"
 )
 
+# Ranked lists. Ties on every ordering column are identical in the listed columns.
+
+_OPP_ORDER = ("opportunity_score DESC, published_date DESC NULLS LAST, article_id ASC, ingestion_date DESC, "
+              "source ASC, title ASC")
+_DEAL_TAIL = "article_id ASC, ingestion_date DESC, source ASC"
+_PUBLISHED_DAY = "TRY_CAST(left(published_date, 10) AS DATE)"
+
+
+def _ranked(source: str, order: str, k: int, columns: str, where: str = "TRUE") -> str:
+    return (
+        f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {columns} FROM {source} "
+        f"WHERE {where} ORDER BY {order} LIMIT {k}"
+    )
+
+
+TOP_COMPANIES = _with(*NEWS, MENTIONS) + _ranked(
+    "mentions", "mention_count DESC, company ASC NULLS FIRST, region ASC NULLS FIRST", 50,
+    "company, region, mention_count, funding_mentions, acquisition_mentions, last_mentioned, "
+    "CASE WHEN funding_mentions > 0 THEN 'Fundraising' WHEN acquisition_mentions > 0 THEN 'M&A' "
+    "ELSE 'General News' END AS primary_activity",
+)
+MOST_MENTIONED_COMPANIES = _with(*NEWS, MENTIONS) + _ranked(
+    "mentions", "mention_count DESC, company ASC NULLS FIRST, region ASC NULLS FIRST", 20,
+    "company, region, mention_count, funding_mentions",
+)
+RECENT_FUNDING_ROUNDS = _with(*NEWS, TRACKER) + _ranked(
+    "tracker", f"published_date DESC, {_DEAL_TAIL}", 20,
+    "title, funding_round, funding_amount_millions AS amount_usd_millions, region, mentioned_companies, "
+    "published_date, source",
+    f"{_PUBLISHED_DAY} >= {AS_OF} - 30",
+)
+HIGH_VALUE_DEALS = _with(*NEWS, TRACKER) + _ranked(
+    "tracker", f"funding_amount_millions DESC, published_date DESC NULLS LAST, {_DEAL_TAIL}", 25,
+    "title, funding_round, funding_amount_millions, region, mentioned_companies, url, published_date",
+    "funding_amount_millions >= 10",
+)
+LATEST_DEALS = _with(*NEWS, TRACKER) + _ranked(
+    "tracker", f"published_date DESC NULLS LAST, {_DEAL_TAIL}", 10,
+    "title, funding_round, funding_amount_millions, region",
+)
+BIGGEST_DEALS_THIS_MONTH = _with(*NEWS, TRACKER) + _ranked(
+    "tracker", f"funding_amount_millions DESC NULLS LAST, published_date DESC, {_DEAL_TAIL}", 10,
+    "title, funding_amount_millions, region, url",
+    f"{_PUBLISHED_DAY} >= date_trunc('month', {AS_OF})",
+)
+TOP_HEADLINES = _with(*NEWS) + _ranked(
+    "silver", "published_date DESC, article_id ASC, ingestion_timestamp ASC, source ASC", 30,
+    "title, source, region, CASE WHEN has_funding AND has_acquisition THEN 'Funding + M&A' "
+    "WHEN has_funding THEN 'Funding' ELSE 'Acquisition' END AS news_type, funding_round, "
+    "funding_amount_usd / 1e6 AS amount_millions, url, published_date",
+    f"(has_funding OR has_acquisition) AND {_PUBLISHED_DAY} >= {AS_OF} - 7",
+)
+TOP_OPPORTUNITIES = _with(*SCORING, OPPORTUNITIES) + _ranked(
+    "opps", _OPP_ORDER, 25,
+    "title, opportunity_score, opportunity_signals, region, funding_round, "
+    f"{_round('funding_amount_usd / 1e6', 2)} AS funding_millions, mentioned_companies, url, published_date",
+    "opportunity_score >= 7",
+)
+HIGH_SCORE_OPPORTUNITIES = _with(*SCORING, OPPORTUNITIES) + _ranked(
+    "opps", _OPP_ORDER, 20,
+    "title, opportunity_score, opportunity_signals, region, mentioned_companies, url", "opportunity_score >= 7",
+)
+COMPANIES_TO_RESEARCH = _with(*SCORING, LEADS) + _ranked(
+    "leads", "total_signals DESC, company ASC, region ASC NULLS FIRST", 30,
+    "company, region, total_signals, funding_signals, expansion_signals, leadership_signals, latest_funding_round",
+    "total_signals >= 2",
+)
+MULTI_SIGNAL_COMPANIES = _with(*SCORING, LEADS) + _ranked(
+    "leads", "total_signals DESC, last_mentioned DESC NULLS LAST, company ASC, region ASC NULLS FIRST", 30,
+    "company, region, total_signals, funding_signals, expansion_signals, leadership_signals, latest_funding_round, "
+    "CASE WHEN funding_signals > 0 AND expansion_signals > 0 THEN 'Funding + Expansion' "
+    "WHEN funding_signals > 0 AND leadership_signals > 0 THEN 'Funding + Leadership Change' "
+    "WHEN expansion_signals > 0 AND leadership_signals > 0 THEN 'Expansion + Leadership Change' "
+    "ELSE 'Multiple Signals' END AS opportunity_type, last_mentioned",
+    "total_signals >= 3",
+)
+COMPANY_WATCHLIST = _with(*SCORING, LEADS) + _ranked(
+    "leads", "total_signals DESC, latest_funding_amount DESC NULLS LAST, company ASC, region ASC NULLS FIRST", 50,
+    "company, region, total_signals, latest_funding_round, "
+    f"{_round('latest_funding_amount / 1e6', 2)} AS funding_millions, last_mentioned, "
+    f"{_q(rules.CAREERS_SEARCH_PREFIX)} || replace(company, ' ', '+') || '+careers' AS careers_search",
+    f"total_signals >= 2 AND TRY_CAST(left(last_mentioned, 10) AS DATE) >= {AS_OF} - 30",
+)
+WEEKLY_REGIONAL_DIGEST = _with(*SCORING, OPPORTUNITIES) + (
+    "SELECT region, rank_in_region, title, opportunity_score, opportunity_signals, funding_round, "
+    "mentioned_companies, url, published_date FROM (SELECT *, CAST(row_number() OVER (PARTITION BY region "
+    "ORDER BY opportunity_score DESC, published_date DESC, article_id ASC, ingestion_date DESC, source ASC, "
+    f"title ASC) AS INTEGER) AS rank_in_region FROM opps WHERE {_PUBLISHED_DAY} >= {AS_OF} - 7) "
+    "WHERE rank_in_region <= 3"
+)
+_DIGEST_OPPS = _ranked(
+    "opps", _OPP_ORDER, 10,
+    "article_id, title, source, region, opportunity_score, opportunity_signals, funding_round, funding_amount_usd, "
+    "mentioned_companies, url, published_date, ingestion_date",
+    f"CAST(ingestion_date AS DATE) >= {AS_OF} - 1 AND opportunity_score >= 5",
+)
+_DIGEST_COMPANIES = _ranked(
+    "leads", "total_signals DESC, last_mentioned DESC NULLS LAST, company ASC, region ASC NULLS FIRST", 10,
+    "company, region, mention_count, funding_signals, expansion_signals, leadership_signals, latest_funding_round, "
+    "latest_funding_amount, last_mentioned, all_signals, total_signals",
+    f"TRY_CAST(left(last_mentioned, 10) AS DATE) >= {AS_OF} - 1 AND total_signals >= 2",
+)
+DIGEST_OPPORTUNITIES = _with(*SCORING, OPPORTUNITIES) + _DIGEST_OPPS
+DIGEST_COMPANIES = _with(*SCORING, LEADS) + _DIGEST_COMPANIES
+DIGEST_SUMMARY = _with(*SCORING, OPPORTUNITIES, LEADS, f"o AS ({_DIGEST_OPPS})", f"c AS ({_DIGEST_COMPANIES})") + (
+    "SELECT (SELECT count(*) FROM o)::BIGINT AS opportunity_count, (SELECT count(*) FROM c)::BIGINT AS company_count, "
+    "((SELECT count(*) FROM o) > 0 OR (SELECT count(*) FROM c) > 0) AS should_send"
+)
+RECENT_ARTICLES = _ranked(
+    "raw_news_articles", "published_date DESC NULLS LAST, article_id ASC, ingestion_timestamp ASC, source ASC", 20,
+    "source, title, published_date, region, url",
+)
+LAST_INGESTED = _ranked(
+    "raw_news_articles", "ingestion_timestamp DESC, article_id ASC, source ASC", 10,
+    "source, title, published_date, region, ingestion_timestamp",
+)
+TODAYS_ARTICLES = _ranked(
+    "raw_news_articles", "ingestion_timestamp DESC, article_id ASC, source ASC", 10,
+    "source, title, published_date, region, url", f"CAST(ingestion_date AS DATE) = {AS_OF}",
+)
+LABEL_FREQUENCIES = _with(*SCORING, SILVER_JOBS) + (
+    "SELECT 'article_category' AS kind, label, count(*)::BIGINT AS frequency "
+    "FROM (SELECT unnest(article_categories) AS label FROM silver) GROUP BY label "
+    "UNION ALL SELECT 'opportunity_signal', label, count(*) FROM (SELECT unnest(opportunity_signals) AS label "
+    "FROM scored) GROUP BY label "
+    "UNION ALL SELECT 'job_category', label, count(*) FROM (SELECT unnest(job_categories) AS label "
+    "FROM silver_jobs) GROUP BY label"
+)
+DATA_QUALITY_REPORT = (
+    "SELECT count(*)::BIGINT AS total_rows, count(DISTINCT article_id)::BIGINT AS distinct_ids, "
+    "(count(*) - count(DISTINCT article_id))::BIGINT AS repeated_id_rows, "
+    "(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_news_articles)))::BIGINT AS exact_repeat_rows, "
+    "count_if(published_date IS NULL)::BIGINT AS null_published, "
+    "count_if(published_date IS NOT NULL AND NOT coalesce(regexp_full_match(published_date, "
+    "'\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}') AND try_strptime(published_date, '%Y-%m-%dT%H:%M:%S') "
+    "IS NOT NULL, false))::BIGINT AS bad_published, "
+    "count_if(regexp_full_match(published_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}') "
+    "AND try_strptime(published_date, '%Y-%m-%dT%H:%M:%S') > TRY_CAST(ingestion_timestamp AS TIMESTAMP))::BIGINT "
+    "AS future_published, "
+    "count_if(url IS NULL OR NOT (starts_with(url, 'http://') OR starts_with(url, 'https://')))::BIGINT AS bad_url, "
+    "count_if(region IS NULL OR region NOT IN ('global', 'europe', 'sea'))::BIGINT AS bad_region "
+    "FROM raw_news_articles"
+)
+DEDUP_JOBS_ACROSS_BOARDS = _with(SILVER_JOBS) + (
+    "SELECT url, source, title, company, location, seniority_level, region, relevance_score, ingestion_timestamp "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY lower(trim(title)), lower(trim(company)) "
+    "ORDER BY ingestion_timestamp DESC, url ASC NULLS FIRST) AS rn FROM silver_jobs "
+    "WHERE trim(company) <> '') WHERE rn = 1 "
+    "UNION ALL SELECT url, source, title, company, location, seniority_level, region, relevance_score, "
+    "ingestion_timestamp FROM silver_jobs WHERE company IS NULL OR trim(company) = ''"
+)
+JOBS_WITH_COMPANY_FUNDING = _with(*SCORING, LEADS, SILVER_JOBS) + (
+    "SELECT j.url, j.title, j.company, j.region, j.relevance_score, l.latest_funding_round, "
+    "l.latest_funding_amount, coalesce(l.lead_signals, 0)::BIGINT AS lead_signals, "
+    "coalesce(l.matching_leads, 0)::BIGINT AS matching_leads "
+    "FROM silver_jobs j LEFT JOIN (SELECT lower(trim(company)) AS k, max(latest_funding_round) AS latest_funding_round, "
+    "max(latest_funding_amount) AS latest_funding_amount, sum(total_signals) AS lead_signals, "
+    "count(*) AS matching_leads FROM leads GROUP BY 1) l ON lower(trim(j.company)) = l.k "
+    "WHERE j.company IS NOT NULL AND trim(j.company) <> ''"
+)
+
+
 # Query name to reference SQL.
 BY_QUERY: dict[str, str] = {
     "funding_round": FUNDING_ROUND,
@@ -496,4 +658,27 @@ BY_QUERY: dict[str, str] = {
     "job_dedup_summary": JOB_DEDUP_SUMMARY,
     "job_counts_by": JOB_COUNTS_BY,
     "top_jobs": TOP_JOBS,
+    "top_companies": TOP_COMPANIES,
+    "most_mentioned_companies": MOST_MENTIONED_COMPANIES,
+    "recent_funding_rounds": RECENT_FUNDING_ROUNDS,
+    "high_value_deals": HIGH_VALUE_DEALS,
+    "latest_deals": LATEST_DEALS,
+    "biggest_deals_this_month": BIGGEST_DEALS_THIS_MONTH,
+    "top_headlines": TOP_HEADLINES,
+    "top_opportunities": TOP_OPPORTUNITIES,
+    "high_score_opportunities": HIGH_SCORE_OPPORTUNITIES,
+    "companies_to_research": COMPANIES_TO_RESEARCH,
+    "multi_signal_companies": MULTI_SIGNAL_COMPANIES,
+    "company_watchlist": COMPANY_WATCHLIST,
+    "weekly_regional_digest": WEEKLY_REGIONAL_DIGEST,
+    "digest_opportunities": DIGEST_OPPORTUNITIES,
+    "digest_companies": DIGEST_COMPANIES,
+    "digest_summary": DIGEST_SUMMARY,
+    "recent_articles": RECENT_ARTICLES,
+    "last_ingested": LAST_INGESTED,
+    "todays_articles": TODAYS_ARTICLES,
+    "label_frequencies": LABEL_FREQUENCIES,
+    "data_quality_report": DATA_QUALITY_REPORT,
+    "dedup_jobs_across_boards": DEDUP_JOBS_ACROSS_BOARDS,
+    "jobs_with_company_funding": JOBS_WITH_COMPANY_FUNDING,
 }
