@@ -607,6 +607,53 @@ JOBS_WITH_COMPANY_FUNDING = _with(*SCORING, LEADS, SILVER_JOBS) + (
 )
 
 
+OPPORTUNITY_CARDS = _with(*SCORING, OPPORTUNITIES) + (
+    "SELECT article_id, ingestion_date, opportunity_score, title, url, upper(region) AS region, "
+    "CASE WHEN len(mentioned_companies) > 0 THEN array_to_string(list_slice(mentioned_companies, 1, 3), ', ') "
+    "ELSE 'N/A' END AS companies_text, array_to_string(opportunity_signals, ', ') AS signals_text, "
+    "CASE WHEN funding_amount_usd IS NOT NULL AND funding_amount_usd <> 0 AND funding_round IS NOT NULL "
+    "THEN funding_round || ' - $' || printf('%.1f', funding_amount_usd / 1e6) || 'M' "
+    "WHEN funding_amount_usd IS NOT NULL AND funding_amount_usd <> 0 "
+    "THEN '$' || printf('%.1f', funding_amount_usd / 1e6) || 'M' "
+    "WHEN funding_round IS NOT NULL THEN funding_round ELSE '' END AS funding_text FROM opps"
+)
+OPPORTUNITY_SCORE = _with(*SCORING) + (
+    "SELECT article_id, ingestion_timestamp, source, title, opportunity_signals, signal_count, has_fresh_funding, "
+    "has_expansion, has_leadership_change, has_aggressive_hiring, has_tech_transformation, opportunity_score "
+    "FROM scored"
+)
+_JOB_RUN_TIME = "CAST((SELECT CAST(max(ingestion_date) AS DATE) FROM raw_job_postings) + 1 AS TIMESTAMP)"
+_RAW_JOB_COLUMNS = (
+    "job_id, source, title, company, location, description, url, posted_date, search_title, search_location, "
+    "salary, job_type, ingestion_timestamp, ingestion_date"
+)
+ENRICH_JOBS = (
+    f"SELECT {_RAW_JOB_COLUMNS}, job_categories, seniority_level, region, salary_range, region = 'remote' AS is_remote, "
+    f"{_JOB_RUN_TIME} AS processing_timestamp FROM (SELECT *, {_J['categories']} AS job_categories, "
+    f"{_J['level']} AS seniority_level, {_J['region']} AS region, {_J['salary']} AS salary_range "
+    "FROM raw_job_postings)"
+)
+SILVER_JOB_POSTINGS = _with(SILVER_JOBS) + (
+    f"SELECT {_RAW_JOB_COLUMNS}, job_categories, seniority_level, region, salary_range, "
+    f"region = 'remote' AS is_remote, {_JOB_RUN_TIME} AS processing_timestamp, relevance_score FROM silver_jobs"
+)
+JOB_SEARCH_PLAN = (
+    "SELECT search_pos, title, location, unnest(CASE WHEN location = 'Remote' THEN ['remoteok'] "
+    "ELSE ['linkedin', 'indeed'] END) AS source, "
+    f"{_q(rules.TIME_FILTERS[7])} AS time_filter, replace(lower(title), ' ', '-') AS title_slug "
+    "FROM (SELECT search_pos, title, unnest(locations) AS location FROM job_searches)"
+)
+ACTIVE_FEEDS = (
+    "WITH g AS (SELECT * FROM feed_registry WHERE enabled AND group_name = 'rss_feeds' "
+    "ORDER BY group_pos LIMIT 1), "
+    "f AS (SELECT unnest(feeds) AS feed, unnest(generate_series(0, len(feeds) - 1)) AS pos FROM g) "
+    "SELECT CAST(pos AS INTEGER) AS feed_pos, feed.url AS url, coalesce(feed.name, 'unknown') AS name, "
+    "feed.category AS category, coalesce(feed.region, 'global') AS region, "
+    "coalesce(feed.countries, []::VARCHAR[]) AS countries, feed.requires_user_agent AS requires_user_agent "
+    "FROM f WHERE feed.url IS NOT NULL AND feed.url <> ''"
+)
+
+
 # Query name to reference SQL.
 BY_QUERY: dict[str, str] = {
     "funding_round": FUNDING_ROUND,
@@ -681,4 +728,10 @@ BY_QUERY: dict[str, str] = {
     "data_quality_report": DATA_QUALITY_REPORT,
     "dedup_jobs_across_boards": DEDUP_JOBS_ACROSS_BOARDS,
     "jobs_with_company_funding": JOBS_WITH_COMPANY_FUNDING,
+    "opportunity_cards": OPPORTUNITY_CARDS,
+    "opportunity_score": OPPORTUNITY_SCORE,
+    "enrich_jobs": ENRICH_JOBS,
+    "silver_job_postings": SILVER_JOB_POSTINGS,
+    "job_search_plan": JOB_SEARCH_PLAN,
+    "active_feeds": ACTIVE_FEEDS,
 }

@@ -5,12 +5,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from scoutline.plans import queries
+from scoutline.plans import ingest, queries, runs
 from scoutline.plans.articles import (
     article_categories_query,
     funding_amount_query,
     funding_round_query,
     mentioned_companies_query,
+    opportunity_score_query,
     opportunity_signals_query,
 )
 from scoutline.plans.reference_sql import BY_QUERY
@@ -24,6 +25,10 @@ QUERIES = {
     "mentioned_companies": mentioned_companies_query,
     "opportunity_signals": opportunity_signals_query,
     "latest_per_url": queries.latest_per_url,
+    "opportunity_score": opportunity_score_query,
+    "silver_job_postings": runs.silver_job_postings_run,
+    "job_search_plan": ingest.job_search_plan,
+    "active_feeds": ingest.active_feeds,
     **{name: getattr(queries, name) for name in BY_QUERY if hasattr(queries, name)},
 }
 SCALES = ["sf0.01"]
@@ -31,8 +36,9 @@ SCALES = ["sf0.01"]
 # Queries whose rule lets any of several tied rows win: compare only the columns the rule fixes.
 TIED_COLUMNS = {
     "latest_per_url": ["url", "ingestion_timestamp", "source", "search_title", "search_location"],
+    "silver_job_postings": ["url", "ingestion_timestamp", "source", "search_title", "search_location"],
 }
-TABLES = ["raw_news_articles", "raw_job_postings"]
+TABLES = ["raw_news_articles", "raw_job_postings", "feed_registry", "job_searches"]
 
 
 @pytest.fixture(scope="module")
