@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 
 def newest_first(text: Column) -> Column:
-    """Order key that sorts fixed-width ISO time text newest first under ascending order.
+    """Order key that sorts ISO time text newest first under ascending order.
 
-    Each digit d becomes 9 - d, which reverses the order of equal-length texts whose
-    separators sit in the same places, as ISO timestamps do.
+    Each digit d becomes 9 - d, which reverses the order of texts whose separators sit
+    in the same places, as ISO timestamps do. A closing '~' sorts after every digit and
+    separator, so a time with fractional seconds still precedes the same time without.
     """
-    return F.translate(text, "0123456789", "9876543210")
+    return F.concat(F.translate(text, "0123456789", "9876543210"), F.lit("~"))
 
 
 def one_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -109,3 +109,12 @@ def test_ensure_table_creates_once(spark, data_dir):
     ensure_table(spark, name, RAW_JOBS_SCHEMA, path, ["source", "ingestion_date"])
     ensure_table(spark, name, RAW_JOBS_SCHEMA, path, ["source", "ingestion_date"])
     assert spark.table(name).columns[-2:] == ["source", "ingestion_date"]
+
+
+def test_newest_first_orders_times_descending(spark):
+    from scoutline.operators.select import newest_first
+
+    times = ["2024-01-02T00:00:00", "2024-01-02T00:00:00.5", "2024-01-01T23:59:59.999999", "2023-12-31T00:00:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    got = [r.t for r in df.orderBy(newest_first(F.col("t"))).collect()]
+    assert got == sorted(times, reverse=True)
