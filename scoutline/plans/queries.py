@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..sources.tables import read_table
+from ..functions.numbers import as_date
+from ..sources.tables import RAW_NEWS_COLUMNS, read_table
 from . import dashboards, digest, jobs, leads, marts, reports
 from .articles import (
     as_of_of,
@@ -73,6 +74,32 @@ class NewsTables:
         return marts.gold_category_analysis(self.silver)
 
 
+class StoredTables(NewsTables):
+    """The news layers as written by the refresh jobs under ``warehouse``.
+
+    Serving queries then read the small gold tables instead of recomputing silver
+    articles from the whole bronze history: pass an instance wherever the query
+    builders in ``dashboards``, ``leads`` and ``digest`` take a layer.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, as_of=None, run_time=None):
+        use_utc(spark)
+        self.spark = spark
+        self.base = warehouse
+        self.raw = spark.read.parquet(f"{warehouse}/silver_articles").select(*RAW_NEWS_COLUMNS)
+        day = as_of or self.raw.agg(F.max("ingestion_date")).first()[0]
+        self.as_of = as_date(day)
+        self.run_time = resolve_run_time(self.as_of, run_time)
+        self.silver = spark.read.parquet(f"{warehouse}/silver_articles")
+        self.opportunities = spark.read.parquet(f"{warehouse}/gold_cto_opportunities")
+        self.company_leads = spark.read.parquet(f"{warehouse}/gold_company_leads")
+        self.tracker = spark.read.parquet(f"{warehouse}/gold_funding_tracker")
+        self.daily = spark.read.parquet(f"{warehouse}/gold_daily_activity")
+        self.trends = spark.read.parquet(f"{warehouse}/gold_regional_trends")
+        self.mentions = spark.read.parquet(f"{warehouse}/gold_company_mentions")
+        self.categories = spark.read.parquet(f"{warehouse}/gold_category_analysis")
+
+
 class JobTables:
     """Lazily built job layers over one bronze job table."""
 

@@ -7,8 +7,6 @@ path is always an argument.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -96,17 +94,20 @@ SCHEMAS = {
 }
 
 
-def table_path(base: str, name: str) -> str:
-    """Path of a table under ``base``: a ``name.parquet`` file or folder if present, else ``name``."""
-    if "://" not in base:
-        candidate = os.path.join(base, f"{name}.parquet")
-        if os.path.exists(candidate):
-            return candidate
-        plain = os.path.join(base, name)
-        if os.path.exists(plain):
-            return plain
-        return candidate
-    return f"{base.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Path of a table under ``base``: ``name.parquet`` (file or folder) if present, else ``name``.
+
+    Existence is checked through the Hadoop file system of the path, so local folders,
+    HDFS and object stores resolve the same way.
+    """
+    root = base.rstrip("/")
+    candidate = f"{root}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    for path in (candidate, f"{root}/{name}"):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            return path
+    return candidate
 
 
 def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = True) -> DataFrame:
@@ -115,10 +116,12 @@ def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = T
     With ``spread_small`` a table scanned by fewer tasks than the cluster has cores is
     spread over the cores (see ``spread``); pass False for cheap column lookups.
     """
-    path = table_path(base, name)
+    path = table_path(spark, base, name)
     schema = SCHEMAS.get(name)
-    reader = spark.read.option("mergeSchema", "true")
-    df = reader.schema(schema).parquet(path) if schema is not None else reader.parquet(path)
+    if schema is not None:
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
     return spread(df) if spread_small else df
 
 

@@ -19,15 +19,23 @@ from pyspark.sql import functions as F
 
 from ..operators.select import one_per_key
 from ..sources import feeds, storage
-from ..sources.tables import PAYLOADS_SCHEMA, RAW_NEWS_COLUMNS, RAW_NEWS_REQUIRED, RAW_NEWS_SCHEMA, conform, read_table, table_path
-from ..plans.articles import resolve_as_of, silver_articles, use_utc
+from ..sources.tables import (
+    PAYLOADS_SCHEMA,
+    RAW_NEWS_COLUMNS,
+    RAW_NEWS_REQUIRED,
+    RAW_NEWS_SCHEMA,
+    conform,
+    read_table,
+    table_path,
+)
+from ..plans.articles import as_of_of, silver_articles, use_utc
 
 DAILY_KEYS = ["ingestion_date", "region", "source"]
 
 
-def _stream_path(base: str, name: str) -> str:
+def _stream_path(spark: SparkSession, base: str, name: str) -> str:
     """A glob over the table's files, usable as a file-stream source."""
-    path = table_path(base, name)
+    path = table_path(spark, base, name)
     return path if not path.endswith(".parquet") else path[: -len(".parquet")] + "*.parquet"
 
 
@@ -55,7 +63,7 @@ def stream_news_ingest(spark: SparkSession, base: str, warehouse: str | None = N
     payloads = (
         spark.readStream.schema(PAYLOADS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(_stream_path(base, "payloads"))
+        .parquet(_stream_path(spark, base, "payloads"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +90,7 @@ def stream_first_seen_articles(spark: SparkSession, base: str, warehouse: str |
     use_utc(spark)
     wh = warehouse or storage.new_folder(spark, "stream-first-seen")
     raw = spark.readStream.schema(RAW_NEWS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        _stream_path(base, "raw_news_articles")
+        _stream_path(spark, base, "raw_news_articles")
     )
     packed = F.struct("ingestion_timestamp", "source", "title", F.struct(*RAW_NEWS_COLUMNS).alias("row"))
     first = raw.groupBy("article_id").agg(F.min(packed).alias("first")).select(
@@ -99,9 +107,9 @@ def stream_daily_activity(spark: SparkSession, base: str, warehouse: str | None
     """Daily activity counts per ingestion day, region and source, kept current as rows stream in."""
     use_utc(spark)
     wh = warehouse or storage.new_folder(spark, "stream-daily")
-    day: dt.date = resolve_as_of(read_table(spark, base, "raw_news_articles"), as_of)
+    day: dt.date = as_of_of(spark, base, as_of)
     raw = spark.readStream.schema(RAW_NEWS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        _stream_path(base, "raw_news_articles")
+        _stream_path(spark, base, "raw_news_articles")
     )
     silver = silver_articles(raw, day)
     daily = silver.groupBy(*DAILY_KEYS).agg(

@@ -94,3 +94,18 @@ def test_streamed_ingest_equals_batch_ingest(spark, data_dir):
     batch = runs.feeds.to_bronze(runs.feeds.bronze_articles(
         read_table(spark, base, "payloads"), read_table(spark, base, "feed_registry"))).collect()
     assert_same_rows(streamed, batch)
+
+
+def test_dashboards_served_from_stored_gold_tables(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    wh = _warehouse(spark, "serve")
+    runs.daily_refresh(spark, base, wh)
+    stored = queries.StoredTables(spark, wh)
+    from scoutline.plans import dashboards, leads
+
+    fresh_news = runs.read_batches(spark, f"{wh}/raw_news_articles", f"{wh}/_ledger/raw_news_articles",
+                                   runs.RAW_NEWS_SCHEMA).unionByName(read_table(spark, base, "raw_news_articles"))
+    rebuilt = queries.marts.gold_regional_trends(runs.silver_articles(fresh_news, stored.as_of))
+    assert_same_rows(dashboards.regional_overview(stored.trends).collect(),
+                     dashboards.regional_overview(rebuilt).collect())
+    assert leads.top_opportunities(stored.opportunities).count() <= 25
