@@ -65,6 +65,12 @@ def read_batches(spark: SparkSession, table_root: str, ledger_root: str, schema:
     return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).select(*schema.fieldNames())
 
 
+def read_batches_of(spark: SparkSession, table_root: str, batches: list[str], schema: StructType) -> DataFrame:
+    """Rows of the given batches of a bronze table."""
+    paths = [_batch_path(table_root, b) for b in batches]
+    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).select(*schema.fieldNames())
+
+
 def loaded_payloads(spark: SparkSession, ledger_root: str) -> DataFrame:
     batches = committed_batches(spark, ledger_root)
     if not batches:
@@ -96,24 +102,27 @@ def _require_rows(df: DataFrame, what: str) -> None:
 def ingest_news(spark: SparkSession, payloads: DataFrame, registry: DataFrame, warehouse: str,
                 limit: int | None = None, skip_loaded: bool = True,
                 require_rows: bool = False) -> tuple[DataFrame, str | None]:
-    """Append bronze articles of live-feed payloads not loaded before; quarantine rejects; write the summary."""
+    """Append bronze articles of live-feed payloads not loaded before; quarantine rejects; write the summary.
+
+    Each entry is parsed once into a staging table that records its outcome; the rows
+    appended and the rejects quarantined both read that table.
+    """
     table_root, ledger_root = f"{warehouse}/raw_news_articles", f"{warehouse}/_ledger/raw_news_articles"
     if skip_loaded:
         payloads = payloads.join(loaded_payloads(spark, ledger_root).select("payload_id"), "payload_id", "left_anti")
-    live = feeds.live_payloads(payloads, registry).select("payload_id")
-    rows = conform(feeds.bronze_articles(payloads, registry, limit), RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
     stage = f"{warehouse}/_staging/news-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(RAW_NEWS_SCHEMA).parquet(stage)
-    rejects = feeds.feed_rejects(payloads, registry).select("payload_id", "entry_pos", "kind", "reason", "source")
-    rejects.write.mode("append").parquet(f"{warehouse}/ingest_rejects")
+    feeds.parsed_entries(payloads, registry, limit).write.mode("overwrite").parquet(stage)
+    parsed = spark.read.parquet(stage)
+    staged = conform(feeds.loaded_rows(parsed), RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
+    feeds.rejected_units(parsed).write.mode("append").parquet(f"{warehouse}/ingest_rejects")
     if require_rows:
         _require_rows(staged, "news ingestion")
+    live = parsed.select("payload_id").distinct()
     if live.limit(1).count() == 0:
         return staged, None
     batch = append_batch(staged, live, table_root, ledger_root, NEWS_PARTITIONS)
     run_summary(staged, with_regions=True).write.mode("overwrite").json(f"{warehouse}/_runs/news-{batch}")
-    return staged, batch
+    return read_batches_of(spark, table_root, [batch], RAW_NEWS_SCHEMA), batch
 
 
 def ingest_jobs(spark: SparkSession, payloads: DataFrame, warehouse: str,

@@ -174,6 +174,48 @@ def bronze_articles(payloads: DataFrame, registry: DataFrame, limit: int | None
     return rows
 
 
+def parsed_entries(payloads: DataFrame, registry: DataFrame, limit: int | None = None) -> DataFrame:
+    """Every entry of every live-feed payload, parsed once, with its outcome.
+
+    ``outcome`` is 'loaded' for a well-formed entry, 'entry' for a malformed one and
+    'empty' for a payload with no entry; article columns are filled for loaded rows.
+    Rows and rejects both derive from this one parse.
+    """
+    entries = entries_of(live_payloads(payloads, registry))
+    if limit:
+        entries = entries.filter(F.col("entry_pos").isNull() | (F.col("entry_pos") < limit))
+    parsed = entries.withColumn("_p", F.when(F.col("entry_xml").isNotNull(), parse_entry(F.col("entry_xml"))))
+    outcome = (
+        F.when(F.col("entry_pos").isNull(), "empty")
+        .when(F.col("_p._corrupt_record").isNotNull(), "entry")
+        .otherwise("loaded")
+    )
+    return parsed.select(
+        *article_fields(),
+        F.col("feed_name").alias("source"),
+        F.col("feed_region").alias("region"),
+        F.col("feed_countries").alias("country_codes"),
+        *_ingestion_fields(F.col("fetched_at")),
+        "payload_id", "entry_pos", "fetched_at", outcome.alias("outcome"),
+    )
+
+
+def loaded_rows(parsed: DataFrame) -> DataFrame:
+    """The bronze rows of ``parsed_entries``."""
+    return parsed.filter(F.col("outcome") == "loaded")
+
+
+def rejected_units(parsed: DataFrame) -> DataFrame:
+    """The rejects of ``parsed_entries``: malformed entries and empty payloads, with a reason."""
+    return parsed.filter(F.col("outcome") != "loaded").select(
+        "payload_id", "entry_pos", F.col("outcome").alias("kind"),
+        F.when(F.col("outcome") == "empty", "feed has no item or entry").otherwise(
+            "entry is not well-formed XML"
+        ).alias("reason"),
+        "source",
+    )
+
+
 def to_bronze(rows: DataFrame) -> DataFrame:
     """Exactly the 13 bronze article columns."""
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW_NEWS_SCHEMA.fields]).select(*RAW_NEWS_COLUMNS)
