@@ -127,23 +127,25 @@ def ingest_news(spark: SparkSession, payloads: DataFrame, registry: DataFrame, w
 
 def ingest_jobs(spark: SparkSession, payloads: DataFrame, warehouse: str,
                 skip_loaded: bool = True) -> tuple[DataFrame, str | None]:
-    """Append bronze job rows of all three boards; quarantine rejects; write the summary."""
+    """Append bronze job rows of all three boards; quarantine rejects; write the summary.
+
+    Cards and feed items are parsed once into a staging table with their outcome.
+    """
     table_root, ledger_root = f"{warehouse}/raw_job_postings", f"{warehouse}/_ledger/raw_job_postings"
     boards = payloads.filter(F.col("source").isin("linkedin", "indeed", "remoteok"))
     if skip_loaded:
         boards = boards.join(loaded_payloads(spark, ledger_root).select("payload_id"), "payload_id", "left_anti")
-    rows = conform(job_pages.job_rows(boards), RAW_JOBS_SCHEMA, RAW_JOBS_REQUIRED)
     stage = f"{warehouse}/_staging/jobs-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(RAW_JOBS_SCHEMA).parquet(stage)
-    job_pages.job_rejects(boards).select("payload_id", "entry_pos", "kind", "reason", "source").write.mode(
-        "append"
-    ).parquet(f"{warehouse}/ingest_rejects")
-    if boards.limit(1).count() == 0:
+    job_pages.job_units(boards).write.mode("overwrite").parquet(stage)
+    units = spark.read.parquet(stage)
+    staged = conform(units.filter(F.col("outcome") == "loaded"), RAW_JOBS_SCHEMA, RAW_JOBS_REQUIRED)
+    job_pages.rejected_job_units(units).write.mode("append").parquet(f"{warehouse}/ingest_rejects")
+    loaded = units.select("payload_id").distinct()
+    if loaded.limit(1).count() == 0:
         return staged, None
-    batch = append_batch(staged, boards.select("payload_id"), table_root, ledger_root, JOB_PARTITIONS)
+    batch = append_batch(staged, loaded, table_root, ledger_root, JOB_PARTITIONS)
     run_summary(staged, with_regions=False).write.mode("overwrite").json(f"{warehouse}/_runs/jobs-{batch}")
-    return staged, batch
+    return read_batches_of(spark, table_root, [batch], RAW_JOBS_SCHEMA), batch
 
 
 def news_ingest_run(spark: SparkSession, base: str, warehouse: str | None = None, limit: int | None = None):
