@@ -36,6 +36,17 @@ def one_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFram
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
 
 
+def sorted_rows(df: DataFrame, order: list[Column]) -> DataFrame:
+    """All rows of ``df`` in a global order, without evaluating ``df`` twice.
+
+    A global sort samples its input to choose range boundaries, and the sample re-runs
+    the plan below it. Rebalancing the (already filtered) rows first puts a shuffle
+    there, so the sample reads shuffled rows instead of re-running the text rules
+    over the whole table; adaptive execution sizes the rebalanced partitions.
+    """
+    return df.hint("rebalance").orderBy(*order)
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """First ``k`` rows under ``order`` with a 1-based ``rank``.
 

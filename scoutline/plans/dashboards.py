@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import days_before, leading_date, round_half_up
-from ..operators.select import top_k, with_share
+from ..operators.select import sorted_rows, top_k, with_share
 
 def deal_order_tail() -> list[F.Column]:
     """Tie-breaks of deal lists: article id, newest ingestion, source."""
@@ -166,11 +166,9 @@ def latest_deals(tracker: DataFrame, k: int = 10) -> DataFrame:
 
 
 def deals_this_week(tracker: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
-    return (
-        tracker.filter(_published_since(as_of, days))
-        .orderBy(F.col("funding_amount_millions").desc_nulls_last())
-        .select("title", "funding_round", "funding_amount_millions", "region")
-    )
+    return sorted_rows(
+        tracker.filter(_published_since(as_of, days)), [F.col("funding_amount_millions").desc_nulls_last()]
+    ).select("title", "funding_round", "funding_amount_millions", "region")
 
 
 def biggest_deals_this_month(tracker: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame:

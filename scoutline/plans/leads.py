@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules, text
 from ..functions.numbers import days_before, leading_date, round_half_up
-from ..operators.select import top_k, top_n_per_group
+from ..operators.select import sorted_rows, top_k, top_n_per_group
 
 OPPORTUNITY_COLUMNS = [
     "article_id", "title", "source", "region", "opportunity_signals", "opportunity_score", "funding_round",
@@ -88,24 +88,25 @@ def top_opportunities(opps: DataFrame, min_score: int = 7, k: int = 25) -> DataF
 
 
 def expansion_opportunities(opps: DataFrame) -> DataFrame:
-    return opps.filter(F.col("has_expansion")).orderBy(F.col("published_date").desc_nulls_last()).select(
+    return sorted_rows(opps.filter(F.col("has_expansion")), [F.col("published_date").desc_nulls_last()]).select(
         "title", "region", "mentioned_companies", "opportunity_signals", "url", "published_date"
     )
 
 
 def leadership_changes(opps: DataFrame) -> DataFrame:
-    return opps.filter(F.col("has_leadership_change")).orderBy(
-        F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()
+    return sorted_rows(
+        opps.filter(F.col("has_leadership_change")),
+        [F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()],
     ).select("title", "region", "mentioned_companies", "funding_round", "url", "published_date")
 
 
 def funded_and_hiring(opps: DataFrame) -> DataFrame:
-    return (
-        opps.filter(F.col("has_fresh_funding") & F.col("has_aggressive_hiring"))
-        .withColumn("funding_millions", _funding_millions())
-        .orderBy(F.col("funding_millions").desc_nulls_last(), F.col("published_date").desc_nulls_last())
-        .select("title", "funding_round", "funding_millions", "region", "mentioned_companies", "url", "published_date")
+    rows = opps.filter(F.col("has_fresh_funding") & F.col("has_aggressive_hiring")).withColumn(
+        "funding_millions", _funding_millions()
     )
+    return sorted_rows(
+        rows, [F.col("funding_millions").desc_nulls_last(), F.col("published_date").desc_nulls_last()]
+    ).select("title", "funding_round", "funding_millions", "region", "mentioned_companies", "url", "published_date")
 
 
 def ranked_company_leads(leads: DataFrame, min_signals: int = 2) -> DataFrame:
@@ -134,28 +135,28 @@ def scaling_stage_companies(leads: DataFrame) -> DataFrame:
 
 def regional_opportunities(opps: DataFrame, region: str, min_score: int = 5) -> DataFrame:
     """High-priority opportunities of one feed region (exact, case-sensitive)."""
-    return (
-        opps.filter((F.col("region") == region) & (F.col("opportunity_score") >= min_score))
-        .orderBy(F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last())
-        .select("title", "opportunity_score", "opportunity_signals", "funding_round", "mentioned_companies", "url",
-                "published_date")
+    rows = opps.filter((F.col("region") == region) & (F.col("opportunity_score") >= min_score))
+    return sorted_rows(rows, [F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()]).select(
+        "title", "opportunity_score", "opportunity_signals", "funding_round", "mentioned_companies", "url",
+        "published_date",
     )
 
 
 def recent_opportunities(opps: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     day = leading_date(F.col("published_date"))
-    return (
-        opps.filter(day >= F.lit(days_before(as_of, days)).cast("date"))
-        .withColumn("days_ago", F.datediff(F.lit(as_of), day).cast("int"))
-        .orderBy(F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last())
-        .select("title", "opportunity_score", "opportunity_signals", "region", "mentioned_companies", "url",
-                "published_date", "days_ago")
+    rows = opps.filter(day >= F.lit(days_before(as_of, days)).cast("date")).withColumn(
+        "days_ago", F.datediff(F.lit(as_of), day).cast("int")
+    )
+    return sorted_rows(rows, [F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()]).select(
+        "title", "opportunity_score", "opportunity_signals", "region", "mentioned_companies", "url",
+        "published_date", "days_ago",
     )
 
 
 def tech_transformations(opps: DataFrame) -> DataFrame:
-    return opps.filter(F.col("has_tech_transformation")).orderBy(
-        F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()
+    return sorted_rows(
+        opps.filter(F.col("has_tech_transformation")),
+        [F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()],
     ).select("title", "opportunity_signals", "region", "mentioned_companies", "url", "published_date")
 
 
@@ -220,8 +221,7 @@ def companies_to_research(leads: DataFrame, min_signals: int = 2, k: int = 30) -
 
 
 def europe_focus(opps: DataFrame, min_score: int = 5) -> DataFrame:
-    return (
-        opps.filter((F.col("region") == "europe") & (F.col("opportunity_score") >= min_score))
-        .orderBy(F.col("opportunity_score").desc())
-        .select("title", "opportunity_score", "mentioned_companies", "url")
+    rows = opps.filter((F.col("region") == "europe") & (F.col("opportunity_score") >= min_score))
+    return sorted_rows(rows, [F.col("opportunity_score").desc()]).select(
+        "title", "opportunity_score", "mentioned_companies", "url"
     )
