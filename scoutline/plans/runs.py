@@ -122,6 +122,7 @@ def ingest_news(spark: SparkSession, payloads: DataFrame, registry: DataFrame, w
         return staged, None
     batch = append_batch(staged, live, table_root, ledger_root, NEWS_PARTITIONS)
     run_summary(staged, with_regions=True).write.mode("overwrite").json(f"{warehouse}/_runs/news-{batch}")
+    storage.remove_own_folder(spark, stage)
     return read_batches_of(spark, table_root, [batch], RAW_NEWS_SCHEMA), batch
 
 
@@ -145,6 +146,7 @@ def ingest_jobs(spark: SparkSession, payloads: DataFrame, warehouse: str,
         return staged, None
     batch = append_batch(staged, loaded, table_root, ledger_root, JOB_PARTITIONS)
     run_summary(staged, with_regions=False).write.mode("overwrite").json(f"{warehouse}/_runs/jobs-{batch}")
+    storage.remove_own_folder(spark, stage)
     return read_batches_of(spark, table_root, [batch], RAW_JOBS_SCHEMA), batch
 
 

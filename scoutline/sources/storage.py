@@ -58,6 +58,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (a staging folder), once nothing reads it."""
+    p, fs = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame with ``schema`` when nothing was written."""
     if committed(spark, path) or list_children(spark, path):
