@@ -118,3 +118,15 @@ def test_newest_first_orders_times_descending(spark):
     df = spark.createDataFrame([(t,) for t in times], "t string")
     got = [r.t for r in df.orderBy(newest_first(F.col("t"))).collect()]
     assert got == sorted(times, reverse=True)
+
+
+def test_row_operators(spark):
+    from scoutline.operators.select import distinct_values, one_per_key, table_preview
+
+    rows = [(None, "b", 2), (None, "a", 2), ("", "c", 1), ("", "c", 1), ("k", "z", 5), ("k", "y", 5)]
+    df = spark.createDataFrame(rows, "key string, tie string, v int")
+    picked = one_per_key(df, ["key"], [-F.col("v"), F.col("tie")]).collect()
+    assert sorted((r.key, r.tie) for r in picked if r.key is not None) == [("", "c"), ("k", "y")]
+    assert [r.tie for r in picked if r.key is None] == ["a"]
+    assert [r.v for r in table_preview(df, [F.col("v").desc(), F.col("tie")], 3).collect()] == [5, 5, 2]
+    assert distinct_values(df, ["key"]).count() == 3
