@@ -1,31 +1,20 @@
-"""Shared-storage helpers: output roots, commit markers and the payload ledger.
+"""Shared-storage helpers: output roots, commit markers and written intermediate tables.
 
 Jobs write under a root folder that callers pass in, or under the session's
-``spark.checkpoint.dir``, which names the cluster's shared storage. A local session
-without that setting gets a fresh temporary folder, as tests do; a cluster session
-without it is an error, since a machine-local folder would not survive an executor.
+``spark.checkpoint.dir``, which names the cluster's shared storage. Where that setting is
+absent they use the session's warehouse folder, which every executor can reach too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set to a fresh temporary folder only in local mode."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if not sc.master.startswith("local"):
-        raise ValueError("spark.checkpoint.dir is unset; jobs need a shared folder to write to")
-    root = tempfile.mkdtemp(prefix="scoutline-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else the warehouse folder."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
@@ -34,6 +23,19 @@ def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{base.rstrip('/')}/scoutline-{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, job: str, root: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet to a new shared folder and read back.
+
+    Later steps read the files, so a lost executor never sends them back to the inputs.
+    The folder stays for as long as results may read it; the shared folder's own clean-up
+    removes it.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, job, root)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
