@@ -66,15 +66,14 @@ def _previous(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
-def _squeeze(keys: np.ndarray) -> bytes:
-    """Sorted numbers as compressed differences, equal bytes of all of them together."""
-    steps = np.diff(keys, prepend=0).astype("<u8")
-    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Small numbers compressed with equal bytes of all of them together."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def _unsqueeze(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64))
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def _codes(log_p: np.ndarray) -> np.ndarray:
@@ -174,7 +173,7 @@ def _word_level(folder: str, bits: int):
 
 def _pair_level(model: NgramModel):
     def build(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unsqueeze(x.as_py()) for x in table.column("keys")])
+        keys = np.concatenate([np.cumsum(_unsqueeze(x.as_py())) for x in table.column("steps")])
         counts = np.concatenate([_unsqueeze(x.as_py()) for x in table.column("counts")])
         order = np.argsort(keys)
         keys, sums = keys[order], np.cumsum(counts[order])
@@ -211,11 +210,12 @@ def _count_pairs(model: NgramModel):
                 shard = (keys >> 32) // model.contexts_per_shard
                 cuts = np.flatnonzero(np.diff(shard, prepend=-1))
                 ends = np.append(cuts[1:], len(keys))
-                # Counts are squeezed as running sums, which the reader takes apart again.
+                steps = np.diff(keys, prepend=0)  # sorted pairs differ by little
+                steps[cuts] = keys[cuts]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(shard[cuts]), pa.array([_squeeze(keys[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
-                    pa.array([_squeeze(np.cumsum(counts[a:b])) for a, b in zip(cuts, ends)], pa.binary()),
-                ], ["shard", "keys", "counts"])
+                    pa.array(shard[cuts]), pa.array([_squeeze(steps[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
+                    pa.array([_squeeze(counts[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
+                ], ["shard", "steps", "counts"])
 
     return count
 
@@ -240,7 +240,7 @@ def train(docs: DataFrame) -> NgramModel:
     if starts[-1] >= 1 << 32:
         raise ValueError("the trie numbers words with 32 bits")
     model = NgramModel(folder, bits, starts, total, max(1, -(-int(starts[-1]) // (1 + total // SHARD_PAIRS))))
-    pairs = hashed.mapInArrow(_count_pairs(model), "shard bigint, keys binary, counts binary")
+    pairs = hashed.mapInArrow(_count_pairs(model), "shard bigint, steps binary, counts binary")
     pairs.groupBy("shard").applyInArrow(_pair_level(model), "shard bigint, pairs bigint").agg(F.sum("pairs")).collect()
     return model
 
