@@ -1,25 +1,25 @@
 """Markup helpers: feed times, entity decoding and HTML-to-text, as Spark expressions.
 
-Entity decoding reuses Spark's XML reader: named HTML entities from a small table
-become numeric references, stray ampersands are escaped, and ``from_xml`` decodes
-the result. Supported named entities are those in ``HTML_ENTITIES``; any other
-named entity is left as written.
+Entity decoding reuses Spark's XML reader: named HTML entities become
+numeric references, stray ampersands are escaped, and ``from_xml`` decodes the result.
+Unknown names are left as written.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named HTML entities decoded by ``decode_entities``, as (name, code point).
-HTML_ENTITIES: list[tuple[str, int]] = [
-    ("nbsp", 160), ("amp", 38), ("lt", 60), ("gt", 62), ("quot", 34), ("apos", 39),
-    ("ndash", 8211), ("mdash", 8212), ("hellip", 8230), ("lsquo", 8216), ("rsquo", 8217),
-    ("ldquo", 8220), ("rdquo", 8221), ("bull", 8226), ("middot", 183), ("euro", 8364), ("pound", 163),
-    ("yen", 165), ("copy", 169), ("reg", 174), ("trade", 8482), ("deg", 176),
-    ("auml", 228), ("ouml", 246), ("uuml", 252), ("Auml", 196), ("Ouml", 214), ("Uuml", 220), ("szlig", 223),
-    ("eacute", 233), ("egrave", 232), ("aacute", 225), ("agrave", 224), ("ccedil", 231),
-]
+# Code points of the named HTML entities.
+ENTITY_CODES: dict[str, int] = name2codepoint | {"apos": 39}
+# Characters that XML forbids, written as themselves or as references.
+FORBIDDEN = (
+    r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+    r"|&#0*(?:[0-8]|1[124-9]|2[0-9]|3[01]);|&#[xX]0*(?:[0-8bcefBCEF]|1[0-9a-fA-F]);"
+)
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "ignoreSurroundingSpaces": "false"}
@@ -32,16 +32,26 @@ ZONE_OFFSETS: list[tuple[str, str]] = [
 ]
 
 
+def number_entities(text: Column) -> Column:
+    """Write named HTML entities as numeric references; other names stay as written."""
+    codes = F.from_json(F.lit(json.dumps(ENTITY_CODES)), "map<string,int>")
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit("&([A-Za-z][A-Za-z0-9]*);"), F.lit(1)))
+
+    def numbered(acc: Column, name: Column) -> Column:
+        whole = F.concat(F.lit("&"), name, F.lit(";"))
+        return F.replace(acc, whole, F.coalesce(F.concat(F.lit("&#"), F.try_element_at(codes, name), F.lit(";")), whole))
+
+    return F.aggregate(names, text, numbered)
+
+
 def decode_entities(text: Column) -> Column:
-    """Decode XML/HTML character references and the named entities in ``HTML_ENTITIES``."""
-    named = text
-    for name, code in HTML_ENTITIES:
-        named = F.replace(named, F.lit(f"&{name};"), F.lit(f"&#{code};"))
+    """Decode character references and named HTML entities; characters that XML forbids are removed."""
+    named = F.regexp_replace(number_entities(text), FORBIDDEN, "")
     escaped = F.regexp_replace(named, r"&(?!#[0-9]+;|#[xX][0-9a-fA-F]+;)", "&amp;")
     escaped = F.regexp_replace(F.regexp_replace(escaped, "<", "&lt;"), ">", "&gt;")
     parsed = F.from_xml(F.concat(F.lit("<t>"), escaped, F.lit("</t>")), "_VALUE string", XML_OPTIONS)
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(parsed.getField("_VALUE"), F.lit(""))
+        F.coalesce(parsed.getField("_VALUE"), named)
     )
 
 

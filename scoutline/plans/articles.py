@@ -38,12 +38,11 @@ def resolve_as_of(raw: DataFrame, as_of: str | dt.date | None) -> dt.date:
 
 
 def resolve_run_time(as_of: dt.date, run_time: str | dt.datetime | None) -> dt.datetime:
-    """The given run time, or midnight UTC after ``as_of``."""
+    """The given run time (UTC if it names no zone), or midnight UTC after ``as_of``."""
     if run_time is None:
-        return dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    if isinstance(run_time, dt.datetime):
-        return run_time
-    return dt.datetime.fromisoformat(str(run_time))
+        return dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    given = run_time if isinstance(run_time, dt.datetime) else dt.datetime.fromisoformat(str(run_time))
+    return given if given.tzinfo else given.replace(tzinfo=dt.timezone.utc)
 
 
 def once_per_row(df: DataFrame, keep: list[str], derived: list[Column]) -> DataFrame:
@@ -121,7 +120,7 @@ def as_of_of(spark: SparkSession, base: str, as_of=None) -> dt.date:
     """
     if as_of is not None:
         return as_date(as_of)
-    return resolve_as_of(read_table(spark, base, "raw_news_articles", spread_small=False), None)
+    return resolve_as_of(read_table(spark, base, "raw_news_articles"), None)
 
 
 def load_silver(spark: SparkSession, base: str, as_of=None, run_time=None) -> tuple[DataFrame, dt.date]:

@@ -244,7 +244,7 @@ def deal_articles(silver: DataFrame, n: int = 10) -> DataFrame:
 
 
 def funding_by_month(tracker: DataFrame) -> DataFrame:
-    """Funding deals per feed region and publication month, with the change from the previous month.
+    """Funding deals per feed region and publication month, with the change from the calendar month before.
 
     The month-over-month window runs after the aggregation, over one row per region
     and month, so it never sees article rows.
@@ -257,7 +257,9 @@ def funding_by_month(tracker: DataFrame) -> DataFrame:
             F.sum("funding_amount_millions").alias("total_millions"),
         )
     )
-    previous = F.lag("total_millions").over(Window.partitionBy("region").orderBy("month"))
+    by_month = Window.partitionBy("region").orderBy("month")
+    month_before = F.date_format(F.add_months(F.concat("month", F.lit("-01")).cast("date"), -1), "yyyy-MM")
+    previous = F.when(F.lag("month").over(by_month) == month_before, F.lag("total_millions").over(by_month))
     return monthly.withColumn("previous_total_millions", previous).withColumn(
         "change_millions", round_half_up(F.col("total_millions") - F.col("previous_total_millions"), 2)
     ).orderBy(F.col("region").asc_nulls_first(), "month")

@@ -117,18 +117,13 @@ def jobs_with_company_funding(silver: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-SALARY_NUMBER = r"(?i)(\d{1,3})(,\d{3}|k)?"
+SALARY_NUMBER = r"(?i)(\d+(?:,\d{3})*)\s*(k)?"
 
 
 def salary_amount(token: F.Column) -> F.Column:
     """Amount of one salary number: '120k' is 120000, '90,000' is 90000, '95' is 95."""
-    digits = F.regexp_extract(token, SALARY_NUMBER, 1).try_cast("long")
-    rest = F.lower(F.regexp_extract(token, SALARY_NUMBER, 2))
-    return (
-        F.when(rest == "k", digits * 1000)
-        .when(rest.startswith(","), digits * 1000 + F.substring(rest, 2, 3).try_cast("long"))
-        .otherwise(digits)
-    )
+    digits = F.replace(F.regexp_extract(token, SALARY_NUMBER, 1), F.lit(","), F.lit("")).try_cast("long")
+    return F.when(F.regexp_extract(token, SALARY_NUMBER, 2) != "", digits * 1000).otherwise(digits)
 
 
 def salary_bands(silver: DataFrame) -> DataFrame:
@@ -138,12 +133,15 @@ def salary_bands(silver: DataFrame) -> DataFrame:
     role family; the aggregation is exact and combines map-side.
     """
     numbers = F.regexp_extract_all(F.col("salary_range"), F.lit(SALARY_NUMBER), F.lit(0))
+    first, second = F.get(numbers, 0), F.get(numbers, 1)
+    # '120-150k' means thousands on both sides.
+    shared = second.rlike("(?i)k$") & ~first.rlike("(?i)k$") & (salary_amount(first) < 1000)
     parsed = silver.filter(F.col("salary_range").isNotNull()).select(
         F.explode("job_categories").alias("job_category"),
         "region",
         F.regexp_extract("salary_range", r"[$€£]", 0).alias("currency"),
-        salary_amount(F.get(numbers, 0)).alias("low"),
-        salary_amount(F.get(numbers, 1)).alias("high"),
+        F.when(shared, salary_amount(first) * 1000).otherwise(salary_amount(first)).alias("low"),
+        salary_amount(second).alias("high"),
     )
     return (
         parsed.groupBy("job_category", "region", "currency")

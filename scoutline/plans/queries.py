@@ -107,7 +107,7 @@ class JobTables:
         use_utc(spark)
         self.raw = read_table(spark, base, "raw_job_postings")
         if run_time is None:
-            plain = read_table(spark, base, "raw_job_postings", spread_small=False)
+            plain = read_table(spark, base, "raw_job_postings")
             latest = plain.agg(F.max("ingestion_date")).first()[0]
             day = dt.date.fromisoformat(latest[:10]) if latest else dt.date(1970, 1, 1)
             run_time = resolve_run_time(day, None)

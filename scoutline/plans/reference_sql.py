@@ -265,13 +265,17 @@ CONTENT_FRESHNESS = (
     f"CAST(date_diff('day', CAST(max(ingestion_date) AS DATE), {AS_OF}) AS INTEGER) AS days_since_update "
     "FROM raw_news_articles GROUP BY source, region"
 )
-FUNDING_BY_MONTH = _with(*NEWS, TRACKER) + (
-    "SELECT region, month, deal_count, total_millions, "
-    "lag(total_millions) OVER (PARTITION BY region ORDER BY month) AS previous_total_millions, "
-    f"{_round('total_millions - lag(total_millions) OVER (PARTITION BY region ORDER BY month)', 2)} "
-    "AS change_millions FROM (SELECT region, left(published_date, 7) AS month, count(*)::BIGINT AS deal_count, "
-    "sum(funding_amount_millions) AS total_millions FROM tracker "
-    "WHERE TRY_CAST(left(published_date, 10) AS DATE) IS NOT NULL GROUP BY ALL)"
+MONTHLY_FUNDING = """
+monthly AS (
+    SELECT region, left(published_date, 7) AS month, count(*)::BIGINT AS deal_count,
+           sum(funding_amount_millions) AS total_millions
+    FROM tracker WHERE TRY_CAST(left(published_date, 10) AS DATE) IS NOT NULL GROUP BY ALL
+)"""
+FUNDING_BY_MONTH = _with(*NEWS, TRACKER, MONTHLY_FUNDING) + (
+    "SELECT a.region, a.month, a.deal_count, a.total_millions, b.total_millions AS previous_total_millions, "
+    f"{_round('a.total_millions - b.total_millions', 2)} AS change_millions FROM monthly a LEFT JOIN monthly b "
+    "ON a.region IS NOT DISTINCT FROM b.region "
+    "AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"
 )
 MOST_ACTIVE_REGIONS = _with(*NEWS, TRENDS) + "SELECT region, funding_count, total_funding_billions FROM trends"
 TRENDING_COMPANIES = _with(*NEWS, MENTIONS) + (

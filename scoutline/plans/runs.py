@@ -85,7 +85,7 @@ def append_batch(rows: DataFrame, payload_ids: DataFrame, table_root: str, ledge
     """Write one batch of bronze rows, then commit the payloads it loaded. Returns the batch id."""
     batch = batch_id or uuid.uuid4().hex
     overwrite_partitioned(rows, _batch_path(table_root, batch), partition_by)
-    payload_ids.select(F.col("payload_id").cast("long"), F.lit(batch).alias("batch_id")).distinct().coalesce(1).write.mode(
+    payload_ids.select(F.col("payload_id").cast("long"), F.lit(batch).alias("batch_id")).distinct().write.mode(
         "overwrite"
     ).parquet(_batch_path(ledger_root, batch))
     return batch

@@ -14,13 +14,16 @@ from ..functions import markup, text
 from .tables import RAW_NEWS_COLUMNS, RAW_NEWS_SCHEMA
 
 # An RSS item or Atom entry, skipping CDATA sections and comments at the top level.
-# Inside an entry, text runs are consumed possessively and CDATA is stepped over, so
-# the match needs no backtracking on large bodies.
+# Inside an entry, text runs are consumed possessively and CDATA and comments are stepped
+# over, so the match needs no backtracking on large bodies.
 ENTRY_PATTERN = (
     r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
-    r"|(<(item|entry)[\s>/](?:[^<]++|<!\[CDATA\[.*?\]\]>|<(?!/\2>))*+</\2\s*>)"
+    r"|(<(item|entry)[\s>/](?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/\2\s*>))*+</\2\s*>)"
 )
 
+# The markup inside an Atom content element that holds elements instead of text.
+CONTENT_PATTERN = r"(?s)<content(?:\s[^>]*)?(?<!/)>\s*(<(?!!).*?)\s*</content\s*>"
+
 # One schema reads both RSS items and Atom entries: text goes to _VALUE, attributes to _name.
 ENTRY_SCHEMA = (
     "title string, description string, summary string, pubDate string, published string, updated string, "
@@ -30,8 +33,9 @@ ENTRY_SCHEMA = (
     "category array<struct<_VALUE:string,_term:string>>, _corrupt_record string"
 )
 
-# Bound on the number of live feeds broadcast to every payload task.
-MAX_BROADCAST_FEEDS = 100_000
+# Prefixes of an entry's tags, and prefixes that a body declares.
+TAG_PREFIX = r"</?([A-Za-z_][\w.-]*):"
+DECLARED_PREFIX = r"\sxmlns:([A-Za-z_][\w.-]*)\s*="
 
 
 def active_feeds(registry: DataFrame, group_name: str = "rss_feeds") -> DataFrame:
@@ -51,13 +55,6 @@ def active_feeds(registry: DataFrame, group_name: str = "rss_feeds") -> DataFram
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension only after checking that it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def feed_lookup(feeds: DataFrame) -> DataFrame:
     """One row per live feed url (the first listed wins), ready to join on ``feed_url``."""
     best = feeds.groupBy("url").agg(F.min(F.struct("feed_pos", "name", "region", "countries")).alias("f"))
@@ -80,7 +77,11 @@ def entries_of(payloads: DataFrame) -> DataFrame:
 
     Payloads with no entry keep one row with NULL ``entry_pos`` and ``entry_xml``.
     """
-    exploded = payloads.select("*", F.posexplode_outer(split_entries(F.col("body"))).alias("entry_pos", "entry_xml"))
+    declared = F.array_distinct(F.regexp_extract_all("body", F.lit(DECLARED_PREFIX), F.lit(1)))
+    exploded = payloads.select(
+        "*", declared.alias("declared_prefixes"),
+        F.posexplode_outer(split_entries(F.col("body"))).alias("entry_pos", "entry_xml"),
+    )
     return exploded.drop("body").withColumn("entry_pos", F.col("entry_pos").cast("int"))
 
 
@@ -89,10 +90,18 @@ def parse_entry(entry_xml: Column) -> Column:
     return F.from_xml(entry_xml, ENTRY_SCHEMA, markup.XML_OPTIONS)
 
 
+def well_formed(p: str = "_p") -> Column:
+    """True for a parsed entry that is well-formed and uses only prefixes that its body declares."""
+    markup_only = F.regexp_replace("entry_xml", r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->", "")
+    used = F.regexp_extract_all(markup_only, F.lit(TAG_PREFIX), F.lit(1))
+    own = F.regexp_extract_all("entry_xml", F.lit(DECLARED_PREFIX), F.lit(1))
+    known = F.concat("declared_prefixes", own, F.array(F.lit("xml")))
+    return F.col(f"{p}._corrupt_record").isNull() & (F.size(F.array_except(used, known)) == 0)
+
+
 def live_payloads(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     """Payloads of live feeds, with the feed's name, region and countries."""
-    lookup = bounded_broadcast(feed_lookup(active_feeds(registry)), MAX_BROADCAST_FEEDS)
-    return payloads.join(lookup, "feed_url", "inner")
+    return payloads.join(feed_lookup(active_feeds(registry)), "feed_url", "inner")
 
 
 def feed_entries(payloads: DataFrame, registry: DataFrame, limit: int | None = None) -> DataFrame:
@@ -103,7 +112,7 @@ def feed_entries(payloads: DataFrame, registry: DataFrame, limit: int | None = N
     parsed = entries.withColumn("_p", parse_entry(F.col("entry_xml")))
     return parsed.select(
         "payload_id", "entry_pos", F.col("feed_name").alias("source"), "entry_xml",
-        F.col("_p._corrupt_record").isNull().alias("well_formed"),
+        well_formed().alias("well_formed"),
     )
 
 
@@ -130,6 +139,7 @@ def article_fields(p: str = "_p") -> list[Column]:
     content = F.coalesce(
         F.get(e.getField("content:encoded"), 0),
         _first_nonempty(e.getField("content"), "_VALUE"),
+        F.nullif(F.regexp_extract("entry_xml", CONTENT_PATTERN, 1), F.lit("")),
         description,
     )
     author = F.coalesce(
@@ -162,7 +172,7 @@ def bronze_articles(payloads: DataFrame, registry: DataFrame, limit: int | None
     entries = entries_of(live_payloads(payloads, registry)).filter(F.col("entry_pos").isNotNull())
     if limit:
         entries = entries.filter(F.col("entry_pos") < limit)
-    parsed = entries.withColumn("_p", parse_entry(F.col("entry_xml"))).filter(F.col("_p._corrupt_record").isNull())
+    parsed = entries.withColumn("_p", parse_entry(F.col("entry_xml"))).filter(well_formed())
     rows = parsed.select(
         *article_fields(),
         F.col("feed_name").alias("source"),
@@ -187,7 +197,7 @@ def parsed_entries(payloads: DataFrame, registry: DataFrame, limit: int | None =
     parsed = entries.withColumn("_p", F.when(F.col("entry_xml").isNotNull(), parse_entry(F.col("entry_xml"))))
     outcome = (
         F.when(F.col("entry_pos").isNull(), "empty")
-        .when(F.col("_p._corrupt_record").isNotNull(), "entry")
+        .when(~well_formed(), "entry")
         .otherwise("loaded")
     )
     return parsed.select(
@@ -223,19 +233,7 @@ def to_bronze(rows: DataFrame) -> DataFrame:
 
 def feed_rejects(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     """Malformed entries and empty bodies of live-feed payloads, with a reason."""
-    entries = entries_of(live_payloads(payloads, registry))
-    parsed = entries.withColumn(
-        "_bad", F.when(F.col("entry_xml").isNotNull(), parse_entry(F.col("entry_xml")).getField("_corrupt_record"))
-    )
-    return parsed.filter(F.col("entry_pos").isNull() | F.col("_bad").isNotNull()).select(
-        "payload_id",
-        "entry_pos",
-        F.when(F.col("entry_pos").isNull(), "empty").otherwise("entry").alias("kind"),
-        F.when(F.col("entry_pos").isNull(), "feed has no item or entry").otherwise(
-            "entry is not well-formed XML"
-        ).alias("reason"),
-        F.col("feed_name").alias("source"),
-    )
+    return rejected_units(parsed_entries(payloads, registry))
 
 
 def repair_markup(entry_xml: Column) -> Column:
@@ -244,10 +242,7 @@ def repair_markup(entry_xml: Column) -> Column:
     Named HTML entities become numeric references, stray ampersands are escaped, and a
     text-only element closed by a mistyped end tag is closed by its own name.
     """
-    fixed = entry_xml
-    for name, code in markup.HTML_ENTITIES:
-        if name not in ("amp", "lt", "gt", "quot", "apos"):
-            fixed = F.replace(fixed, F.lit(f"&{name};"), F.lit(f"&#{code};"))
+    fixed = markup.number_entities(entry_xml)
     fixed = F.regexp_replace(fixed, r"&(?!#[0-9]+;|#[xX][0-9a-fA-F]+;|[A-Za-z][A-Za-z0-9]*;)", "&amp;")
     fixed = F.regexp_replace(fixed, r"&(?!#|amp;|lt;|gt;|quot;|apos;)([A-Za-z][A-Za-z0-9]*);", "&amp;$1;")
     return F.regexp_replace(
@@ -269,8 +264,8 @@ def lenient_articles(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     broken = first.filter(F.col("_p._corrupt_record").isNotNull()).withColumn(
         "_p", parse_entry(repair_markup(F.col("entry_xml")))
     )
-    parsed = first.filter(F.col("_p._corrupt_record").isNull()).withColumn("repaired", F.lit(False)).unionByName(
-        broken.filter(F.col("_p._corrupt_record").isNull()).withColumn("repaired", F.lit(True))
+    parsed = first.filter(well_formed()).withColumn("repaired", F.lit(False)).unionByName(
+        broken.filter(well_formed()).withColumn("repaired", F.lit(True))
     )
     return parsed.select(
         *article_fields(),

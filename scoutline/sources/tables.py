@@ -110,36 +110,13 @@ def table_path(spark: SparkSession, base: str, name: str) -> str:
     return candidate
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read a table by name; bronze and input tables get their fixed schema, others their own.
-
-    With ``spread_small`` a table scanned by fewer tasks than the cluster has cores is
-    spread over the cores (see ``spread``); pass False for cheap column lookups.
-    """
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a table by name; bronze and input tables get their fixed schema, others their own."""
     path = table_path(spark, base, name)
     schema = SCHEMAS.get(name)
     if schema is not None:
-        df = spark.read.schema(schema).parquet(path)
-    else:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    return spread(df) if spread_small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer tasks than the cluster has cores.
-
-    A Parquet file splits only at row-group boundaries, so a small table stored as one
-    row group is scanned by one task and its text rules would run on one core. Large
-    tables scan in many tasks and pass through unchanged, with no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def conform(df: DataFrame, schema: StructType, required: list[str]) -> DataFrame:

@@ -34,9 +34,15 @@ DAILY_KEYS = ["ingestion_date", "region", "source"]
 
 
 def _stream_path(spark: SparkSession, base: str, name: str) -> str:
-    """A glob over the table's files, usable as a file-stream source."""
-    path = table_path(spark, base, name)
-    return path if not path.endswith(".parquet") else path[: -len(".parquet")] + "*.parquet"
+    """The table's path as a glob that matches it alone, as a file stream wants a folder or a glob."""
+    folder, _, last = table_path(spark, base, name).rpartition("/")
+    return f"{folder}/[{last[0]}]{last[1:]}"
+
+
+def _landed_files(spark: SparkSession, schema, most: int | None):
+    """A file-stream reader that takes at most ``most`` files a micro-batch, or all that have landed."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", most) if most else reader
 
 
 def _batch_writer(root: str, partition_by: list[str] | None = None):
@@ -55,15 +61,13 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def stream_news_ingest(spark: SparkSession, base: str, warehouse: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest news payloads as they land; the final table equals the batch ingest's rows."""
     use_utc(spark)
     wh = warehouse or storage.new_folder(spark, "stream-ingest")
     registry = read_table(spark, base, "feed_registry")
     payloads = (
-        spark.readStream.schema(PAYLOADS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(_stream_path(spark, base, "payloads"))
+        _landed_files(spark, PAYLOADS_SCHEMA, max_files_per_trigger).parquet(_stream_path(spark, base, "payloads"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -85,11 +89,11 @@ def _latest_per_key(stored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def stream_first_seen_articles(spark: SparkSession, base: str, warehouse: str | None = None,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each article once, as first seen: the smallest ingestion time, then source, then title."""
     use_utc(spark)
     wh = warehouse or storage.new_folder(spark, "stream-first-seen")
-    raw = spark.readStream.schema(RAW_NEWS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
+    raw = _landed_files(spark, RAW_NEWS_SCHEMA, max_files_per_trigger).parquet(
         _stream_path(spark, base, "raw_news_articles")
     )
     packed = F.struct("ingestion_timestamp", "source", "title", F.struct(*RAW_NEWS_COLUMNS).alias("row"))
@@ -103,12 +107,12 @@ def stream_first_seen_articles(spark: SparkSession, base: str, warehouse: str |
 
 
 def stream_daily_activity(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily activity counts per ingestion day, region and source, kept current as rows stream in."""
     use_utc(spark)
     wh = warehouse or storage.new_folder(spark, "stream-daily")
     day: dt.date = as_of_of(spark, base, as_of)
-    raw = spark.readStream.schema(RAW_NEWS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
+    raw = _landed_files(spark, RAW_NEWS_SCHEMA, max_files_per_trigger).parquet(
         _stream_path(spark, base, "raw_news_articles")
     )
     silver = silver_articles(raw, day)
