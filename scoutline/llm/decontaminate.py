@@ -15,6 +15,8 @@ from scoutline.sources.storage import written
 
 #: Everything between words: ASCII characters other than digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word, and what separates words, in text whose A-Z are not yet lower-cased.
+CASED_WORD, CASED_SEPARATORS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words in a window; shorter items are one window.
 WINDOW = 10
 #: Most benchmark windows that are sent to every task; a larger set is joined by shuffling.
@@ -95,8 +97,7 @@ def find_hits(docs: DataFrame, items: DataFrame, width: int = WINDOW, id_col: st
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """``text`` without the words of ``spans``; what stands between the other words is kept."""
-    seps = F.split(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    own = words(text, SEPARATORS)
+    seps, own = F.split(text, CASED_WORD), words(text, CASED_SEPARATORS)
     gone = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["at"], s["at"] + s["width"] - 1))))
     kept = F.transform(
         own, lambda w, i: F.when(F.array_contains(gone, i + 1), "").otherwise(F.concat(w, F.get(seps, i + 1)))

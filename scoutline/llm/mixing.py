@@ -34,7 +34,7 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, sourc
     if weights is None:
         sizes = sizes.withColumn("weight", F.pow(F.col("n"), F.lit(temperature)))
     else:
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "rate_source string, weight double")
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "rate_source string, weight double")
         sizes = sizes.join(given, "rate_source")
     total = sizes.agg(F.sum("weight").alias("w")).first()["w"] or 1.0
     n = docs.count()

@@ -276,7 +276,11 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     )
 
 
+def document_scores_of(docs: DataFrame) -> DataFrame:
+    """Score every row of ``docs`` with a model of its own training fold."""
+    return score_texts(docs, train(docs))
+
+
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score every document of ``documents`` with a model of its training fold."""
-    docs = read(spark, base, "documents")
-    return score_texts(docs, train(docs))
+    return document_scores_of(read(spark, base, "documents"))
