@@ -6,7 +6,8 @@ one centre to its other members, so a bucket of n documents costs n - 1 candidat
 n squared. The first centre is the member that shares most buckets with others, as the
 original of a family of copies does. Every candidate is confirmed on the full sets. Later
 rounds propose links only between parts of a bucket that are still apart, with other
-centres, until a round joins nothing.
+centres, until a round joins nothing. What is still apart then is settled by the rare
+shingles that two similar sets must share, so no link depends on which centres were drawn.
 """
 
 from __future__ import annotations
@@ -107,6 +108,40 @@ def _stars(members: DataFrame, parts: DataFrame, round_no: int) -> DataFrame:
     )
 
 
+def _rare_pairs(members: DataFrame, parts: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Candidate pairs ``a, b`` of nodes in different parts: all that can be similar enough.
+
+    Only nodes of buckets with several parts are open; in a bucket of two, the star has tested
+    the only pair. Shingles are ordered from rare to common, those of a single part first.
+    The first shingle that two sets share bounds what they can share after it, so similar sets
+    meet early in both, and a passage common to many texts proposes nothing by itself unless
+    it could make them similar.
+    """
+    m = members.filter("size > 2").join(parts, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("part"))
+    apart = m.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
+    nodes = written(m.join(apart, "bucket").select("node", "part").distinct(), "open-nodes")
+    rows = sets.join(nodes, "node").select("node", "part", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    across = rows.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("times"), F.min("part").alias("low"), F.max("part").alias("high")
+    ).filter("low != high").select("shingle", "times")
+    listed = rows.join(across, "shingle").groupBy("node", "part", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("across")
+    )
+    # A similar set shares at least min_percent of this one, so it shares one of the first ``early``.
+    own = F.col("n") - F.size("across")
+    early = F.floor(F.col("n") * (100 - min_percent) / 100).cast("int") + 1 - own
+    first = listed.withColumn("early", early).filter("early > 0").select(
+        "node", "part", "n", own.alias("own"), F.posexplode(F.slice("across", 1, F.col("early"))).alias("place", "entry")
+    ).select("node", "part", F.col("entry.shingle").alias("shingle"), "n", (F.col("n") - F.col("own") - F.col("place")).alias("ahead"))
+    first = written(first, "early-shingles")
+    x, y = first.alias("x"), first.alias("y")
+    most = F.least("x.ahead", "y.ahead")
+    return x.join(
+        y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.part") != F.col("y.part"))
+        & (most * (100 + min_percent) >= min_percent * (F.col("x.n") + F.col("y.n")))
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """For every row of ``docs``, its shingle count and the component of its near-duplicates.
@@ -140,6 +175,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str
             break
         links = links.union(found)
         parts = components(links)
+    found = written(_confirmed(_rare_pairs(members, parts, sets, min_percent), sets, min_percent), "near-links")
+    if not found.isEmpty():
+        parts = components(links.union(found))
 
     # A document hangs on the node of its set, and a node on its component.
     node_of = nodes.select("set_a", "set_b", "node").join(parts, "node", "left").select(

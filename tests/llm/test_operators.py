@@ -40,6 +40,16 @@ def test_exact_copies(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 5, 6, 9] and kept.columns[0] == "doc_id"
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    common = " ".join(f"c{i}" for i in range(255))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    texts = [f"{common} {own(i, 49)}" for i in range(500)]  # 72% alike
+    pairs = {500 + i: i for i in range(40)}
+    texts += [f"{common} {own(i, 20)} {own(500 + i, 29)}" for i in range(40)]  # 79% like one of them
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: pairs.get(i, i) for i in range(len(texts))}
+
+
 def test_near_copies_match_brute_force(spark):
     texts = made_texts(60)
     rng = random.Random(2)
