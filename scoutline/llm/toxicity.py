@@ -1,6 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled documents become TF-IDF vectors over the words that mark toxic text. A document is
+Labelled documents become TF-IDF vectors over the words that lean toxic, each weighted by how
+strong the evidence for it is, so rare telling words count too. A document is
 scored by the votes of its nearest examples, weighted by cosine, and the votes are calibrated
 on the examples themselves. The neighbours are returned as evidence.
 """
@@ -27,6 +28,10 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
 #: A marker word is at least this many times as common in toxic as in all examples.
 MIN_LIFT = 2.0
+#: Log-likelihood ratio from which a word's weight rises; at or below it a word says nothing.
+LEAST_GAIN = 7.0
+#: Length of the part of a vector that no two texts share, so that weak words alone give low cosines.
+REST = 4.0
 #: Examples that vote on a document.
 NEIGHBOURS = 25
 #: Rows whose id falls in fold 0 of this many are held out from learning.
@@ -73,11 +78,11 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def marker_words(examples: DataFrame, n_toxic: int, n_clean: int, most: int = MAX_TERMS) -> list[tuple[str, int]]:
-    """The words that mark toxic examples, with the number of examples that hold each.
+def marker_words(examples: DataFrame, n_toxic: int, n_clean: int, most: int = MAX_TERMS) -> list[tuple[str, int, float]]:
+    """The words that lean toxic, with the number of examples that hold each and its evidence.
 
-    A word is kept if its log-likelihood ratio is so high that, among all the words tested,
-    none would be expected to be as one-sided by chance.
+    Evidence rises with the log-likelihood ratio from 0 at LEAST_GAIN to 1 where, among all the
+    words tested, none would be expected to be as one-sided by chance.
     """
     counts = examples.mapInArrow(_term_counts, "term string, n_toxic bigint, n_clean bigint").groupBy("term").agg(
         F.sum("n_toxic").alias("k1"), F.sum("n_clean").alias("k0")
@@ -87,8 +92,9 @@ def marker_words(examples: DataFrame, n_toxic: int, n_clean: int, most: int = MA
     term = lambda k, p: F.when(k > 0, k * F.log(k / ((F.col("k1") + F.col("k0")) * p))).otherwise(0.0)
     gain = 2 * (term(F.col("k1"), share) + term(F.col("k0"), 1 - share))
     kept = counts.filter(F.col("k1") >= MIN_LIFT * share * (F.col("k1") + F.col("k0"))).withColumn("gain", gain)
-    kept = kept.filter(F.col("gain") > 3 * np.log(max(size, 2))).orderBy(F.desc("gain"), "term").limit(most)
-    return [(r["term"], r["k1"] + r["k0"]) for r in kept.collect()]
+    kept = kept.filter(F.col("gain") > LEAST_GAIN).orderBy(F.desc("gain"), "term").limit(most)
+    sure = max(3 * np.log(max(size, 2)), LEAST_GAIN + 1)
+    return [(r["term"], r["k1"] + r["k0"], min(1.0, (r["gain"] - LEAST_GAIN) / (sure - LEAST_GAIN))) for r in kept.collect()]
 
 
 @dataclass
@@ -96,7 +102,7 @@ class ToxicityModel:
     """Everything needed to score a text; its size is bounded by MAX_EXAMPLES and MAX_TERMS."""
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    term_weights: np.ndarray
     index: BlockMaxIndex
     labels: np.ndarray
     ids: np.ndarray
@@ -108,8 +114,8 @@ class ToxicityModel:
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         found = count_terms(text, self.vocabulary)
         terms = np.fromiter(found.keys(), np.int64, len(found))
-        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.idf[terms]
-        return terms, weights / (np.linalg.norm(weights) or 1.0)
+        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.term_weights[terms]
+        return terms, weights / np.hypot(np.linalg.norm(weights), REST)
 
     def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the neighbours weighted by cosine, drawn to the overall share by one vote."""
@@ -150,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     total = n_toxic + n_clean
     share = (n_toxic + 0.5) / (total + 2)
     model = ToxicityModel(
-        {t: i for i, (t, _) in enumerate(terms)}, np.array([np.log(1 + total / df) for _, df in terms]),
+        {t: i for i, (t, _, _) in enumerate(terms)}, np.array([sure * np.log(1 + total / df) for _, df, sure in terms]),
         BlockMaxIndex([], len(terms)), np.empty(0), np.empty(0), share, share, np.array([0.0, 1.0]), np.array([0.0, 1.0]),
     )
 
@@ -164,7 +170,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     kind = examples.schema["doc_id"].dataType.simpleString()
     rows = examples.mapInArrow(marked, f"doc_id {kind}, toxic bigint, terms array<int>").orderBy("terms", "doc_id").collect()
-    names = [t for t, _ in terms]
+    names = [t for t, _, _ in terms]
     full = [r for r in rows if r["terms"]]
     blank = [r["toxic"] > 0 for r in rows if not r["terms"]]
     model.blank_share = min((sum(blank) + share) / (len(blank) + 1), share)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -123,6 +124,19 @@ def test_elias_fano_finds_places():
     assert (index.find(values) == np.arange(len(values))).all() and (index.find(np.setdiff1d(values + 1, values)) == -1).all()
 
 
+def test_toxicity_counts_rare_telling_words(spark):
+    # Made-up texts and labels: "vile" marks most toxic ones, "krell" and "zorp" only four.
+    rng = random.Random(4)
+    plain = lambda: " ".join(f"p{rng.randrange(200)}" for _ in range(30))
+    texts = [f"{plain()} " + " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(10)) for _ in range(400)]
+    texts += [f"{plain()} vile" for _ in range(40)] + [f"{plain()} krell zorp" for _ in range(4)]
+    ids = [i for i in range(2_000) if zlib.crc32(str(i).encode()) % toxicity.FOLDS][: len(texts)]
+    labels = spark.createDataFrame([(i, int(n >= 400)) for n, i in enumerate(ids)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([*zip(ids, texts), (5_000, f"{plain()} krell zorp"), (5_001, plain())], "doc_id long, text string")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs, labels).filter("doc_id >= 5000").collect()}
+    assert found == {5_000: 1, 5_001: 0}
+
+
 def test_toxicity_and_language_learn_from_labels(spark):
     texts = [f"{t} {'vile nasty' if i % 4 == 0 else ''}" for i, t in enumerate(made_texts(300))] + ODD
     docs = table(spark, texts)
