@@ -37,7 +37,10 @@ from . import digest, jobs, leads, marts, reports
 from .articles import resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc
 from .ingest import run_summary
 
-LEDGER_SCHEMA = StructType([StructField("payload_id", LongType()), StructField("batch_id", StringType())])
+#: ``entries`` is how many first entries of a payload are loaded, NULL if all are.
+LEDGER_SCHEMA = StructType([
+    StructField("payload_id", LongType()), StructField("batch_id", StringType()), StructField("entries", LongType()),
+])
 NEWS_PARTITIONS = ["source", "ingestion_date"]
 JOB_PARTITIONS = ["source", "ingestion_date"]
 
@@ -82,10 +85,16 @@ def loaded_payloads(spark: SparkSession, ledger_root: str) -> DataFrame:
 
 def append_batch(rows: DataFrame, payload_ids: DataFrame, table_root: str, ledger_root: str,
                  partition_by: list[str], batch_id: str | None = None) -> str:
-    """Write one batch of bronze rows, then commit the payloads it loaded. Returns the batch id."""
+    """Write one batch of bronze rows, then commit the payloads it loaded. Returns the batch id.
+
+    ``payload_ids`` may say in ``entries`` how many first entries of a payload are loaded.
+    """
     batch = batch_id or uuid.uuid4().hex
     overwrite_partitioned(rows, _batch_path(table_root, batch), partition_by)
-    payload_ids.select(F.col("payload_id").cast("long"), F.lit(batch).alias("batch_id")).distinct().write.mode(
+    entries = F.col("entries") if "entries" in payload_ids.columns else F.lit(None)
+    payload_ids.select(
+        F.col("payload_id").cast("long"), F.lit(batch).alias("batch_id"), entries.cast("long").alias("entries")
+    ).distinct().write.mode(
         "overwrite"
     ).parquet(_batch_path(ledger_root, batch))
     return batch
@@ -105,19 +114,26 @@ def ingest_news(spark: SparkSession, payloads: DataFrame, registry: DataFrame, w
     """Append bronze articles of live-feed payloads not loaded before; quarantine rejects; write the summary.
 
     Each entry is parsed once into a staging table that records its outcome; the rows
-    appended and the rejects quarantined both read that table.
+    appended and the rejects quarantined both read that table. With ``limit``, only the first
+    entries of each payload are loaded, and a later run with a higher limit or none takes the rest.
     """
     table_root, ledger_root = f"{warehouse}/raw_news_articles", f"{warehouse}/_ledger/raw_news_articles"
+    loaded = loaded_payloads(spark, ledger_root)
+    if skip_loaded:
+        payloads = payloads.join(loaded.filter("entries IS NULL").select("payload_id"), "payload_id", "left_anti")
+    entries = feeds.parsed_entries(payloads, registry, limit)
     if skip_loaded:
-        payloads = payloads.join(loaded_payloads(spark, ledger_root).select("payload_id"), "payload_id", "left_anti")
+        begun = loaded.groupBy("payload_id").agg(F.max("entries").alias("begun"))
+        entries = entries.join(begun, "payload_id", "left").filter("begun IS NULL OR entry_pos >= begun").drop("begun")
     stage = f"{warehouse}/_staging/news-{uuid.uuid4().hex[:8]}"
-    feeds.parsed_entries(payloads, registry, limit).write.mode("overwrite").parquet(stage)
+    entries.write.mode("overwrite").parquet(stage)
     parsed = spark.read.parquet(stage)
     staged = conform(feeds.loaded_rows(parsed), RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
     feeds.rejected_units(parsed).write.mode("append").parquet(f"{warehouse}/ingest_rejects")
     if require_rows:
         _require_rows(staged, "news ingestion")
-    live = parsed.select("payload_id").distinct()
+    reached = F.max("entry_pos") + 1
+    live = parsed.groupBy("payload_id").agg((F.when(reached >= limit, limit) if limit else F.lit(None)).alias("entries"))
     if live.limit(1).count() == 0:
         return staged, None
     batch = append_batch(staged, live, table_root, ledger_root, NEWS_PARTITIONS)

@@ -37,6 +37,14 @@ def test_daily_refresh_twice_appends_each_payload_once(spark, data_dir):
     assert first["silver_articles"] == first["raw_news_articles"]
 
 
+def test_a_run_without_limit_loads_what_a_limited_run_left(spark, data_dir, tmp_path):
+    base, limited, whole = f"{data_dir}/sf0.001", str(tmp_path / "limited"), str(tmp_path / "whole")
+    first = runs.news_ingest_run(spark, base, limited, limit=1)
+    rest = runs.news_ingest_run(spark, base, limited)
+    ids = lambda df: sorted(str(r[0]) for r in df.select("article_id").collect())
+    assert ids(first.unionByName(rest)) == ids(runs.news_ingest_run(spark, base, whole))
+
+
 def test_refresh_after_a_stop_before_commit_matches_a_clean_run(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     clean = _counts(runs.daily_refresh(spark, base, _warehouse(spark, "clean")))
