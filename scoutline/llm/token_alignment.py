@@ -54,6 +54,11 @@ def per_document(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends], prepend=0)
 
 
+def among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of ``values`` occur in ``others``; both rise and end alike."""
+    return others[np.searchsorted(others, values)] == values if len(values) else np.zeros(0, bool)
+
+
 def encoded(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text, led by a space, in both vocabularies.
 
@@ -276,7 +281,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, id_col: st
                 held = counts.of(pair)
                 best = (held == counts.best[pair // counts.width])[back]
                 links = np.searchsorted(found.link_a, last_a)  # links before each document's end
-                group_a, group_b = np.isin(found.ends_a, found.ends_b, kind="sort"), np.isin(found.ends_b, found.ends_a, kind="sort")
+                group_a, group_b = among(found.ends_a, found.ends_b), among(found.ends_b, found.ends_a)
                 # A group's tokens of the first vocabulary stand before those of the second.
                 ends_a, ends_b = np.flatnonzero(group_a) + 1, np.flatnonzero(group_b) + 1
                 of_a, of_b = np.cumsum(group_a) - group_a, np.cumsum(group_b) - group_b
