@@ -16,6 +16,8 @@ from ..functions import rules, text
 from ..functions.numbers import as_date
 from ..sources.tables import RAW_NEWS_COLUMNS, read_table
 
+#: The day of an empty table.
+EPOCH = dt.date(1970, 1, 1)
 SILVER_EXTRA = [
     "funding_round", "funding_amount_usd", "article_categories", "mentioned_companies", "has_funding",
     "has_acquisition", "is_layoff", "is_hiring", "published_timestamp", "days_since_published",
@@ -30,11 +32,11 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def resolve_as_of(raw: DataFrame, as_of: str | dt.date | None) -> dt.date:
-    """The given date, or the latest ingestion date of the bronze table."""
+    """The given date, or the latest ingestion date of the bronze table (1970-01-01 if it is empty)."""
     if as_of is not None:
         return as_date(as_of)
     latest = raw.agg(F.max("ingestion_date")).first()[0]
-    return as_date(latest)
+    return as_date(latest) if latest else EPOCH
 
 
 def resolve_run_time(as_of: dt.date, run_time: str | dt.datetime | None) -> dt.datetime:

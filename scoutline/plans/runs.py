@@ -1,12 +1,9 @@
 """Jobs that write tables: ingestion runs, layer refreshes, the digest and the daily chain.
 
-Bronze appends are batches. A batch's rows land in their own folder
-(``<table>/batch_id=<id>/source=../ingestion_date=..``), written with overwrite so a
-re-executed batch replaces itself, and only then is the batch committed in a ledger
-that records the payloads it loaded. Readers see committed batches only. A run that
-stops before the commit leaves an invisible batch and its payloads unrecorded, so a
-restart loads them again exactly once; a run that stops after it finds them recorded
-and skips them. Silver and gold tables are full snapshots, rebuilt in dependency
+All bronze appends are batches (see ``sources.batches``): articles and their rejects are
+committed together with the payloads they came from. A run that stops before the commit
+leaves nothing that readers see and its payloads unrecorded, so a restart loads them again
+exactly once; a run that stops after it finds them recorded and skips them. Silver and gold tables are full snapshots, rebuilt in dependency
 order, so repeating them is harmless.
 """
 
@@ -14,92 +11,36 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions import rules
+from ..functions.numbers import as_date
 from ..operators.select import one_per_key
 from ..sources import feeds, job_pages, storage
+from ..sources.batches import Batches
 from ..sources.tables import (
     RAW_JOBS_REQUIRED,
-    append_partitioned,
     RAW_JOBS_SCHEMA,
     RAW_NEWS_REQUIRED,
     RAW_NEWS_SCHEMA,
+    REJECTS_SCHEMA,
     conform,
     overwrite_partitioned,
     overwrite_snapshot,
     read_table,
 )
 from . import digest, jobs, leads, marts, reports
-from .articles import resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc
+from .articles import EPOCH, resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc
 from .ingest import run_summary
 
-#: ``entries`` is how many first entries of a payload are loaded, NULL if all are.
-LEDGER_SCHEMA = StructType([
-    StructField("payload_id", LongType()), StructField("batch_id", StringType()), StructField("entries", LongType()),
-])
+NEWS, JOBS, REJECTS = "raw_news_articles", "raw_job_postings", "ingest_rejects"
 NEWS_PARTITIONS = ["source", "ingestion_date"]
 JOB_PARTITIONS = ["source", "ingestion_date"]
 
 
-# Batches and the ledger.
-
-
-def _batch_path(table_root: str, batch_id: str) -> str:
-    return f"{table_root.rstrip('/')}/batch_id={batch_id}"
-
-
-def committed_batches(spark: SparkSession, ledger_root: str) -> list[str]:
-    """Batch ids whose ledger entry finished writing."""
-    names = storage.list_children(spark, ledger_root)
-    ids = [n.split("=", 1)[1] for n in names if n.startswith("batch_id=")]
-    return [b for b in ids if storage.committed(spark, _batch_path(ledger_root, b))]
-
-
-def read_batches(spark: SparkSession, table_root: str, ledger_root: str, schema: StructType) -> DataFrame:
-    """Rows of the committed batches of a bronze table."""
-    batches = committed_batches(spark, ledger_root)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    paths = [_batch_path(table_root, b) for b in batches]
-    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).select(*schema.fieldNames())
-
-
-def read_batches_of(spark: SparkSession, table_root: str, batches: list[str], schema: StructType) -> DataFrame:
-    """Rows of the given batches of a bronze table."""
-    paths = [_batch_path(table_root, b) for b in batches]
-    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).select(*schema.fieldNames())
-
-
-def loaded_payloads(spark: SparkSession, ledger_root: str) -> DataFrame:
-    batches = committed_batches(spark, ledger_root)
-    if not batches:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger_root).parquet(
-        *[_batch_path(ledger_root, b) for b in batches]
-    )
-
-
-def append_batch(rows: DataFrame, payload_ids: DataFrame, table_root: str, ledger_root: str,
-                 partition_by: list[str], batch_id: str | None = None) -> str:
-    """Write one batch of bronze rows, then commit the payloads it loaded. Returns the batch id.
-
-    ``payload_ids`` may say in ``entries`` how many first entries of a payload are loaded.
-    """
-    batch = batch_id or uuid.uuid4().hex
-    overwrite_partitioned(rows, _batch_path(table_root, batch), partition_by)
-    entries = F.col("entries") if "entries" in payload_ids.columns else F.lit(None)
-    payload_ids.select(
-        F.col("payload_id").cast("long"), F.lit(batch).alias("batch_id"), entries.cast("long").alias("entries")
-    ).distinct().write.mode(
-        "overwrite"
-    ).parquet(_batch_path(ledger_root, batch))
-    return batch
-
-
 # Ingestion runs.
 
 
@@ -109,61 +50,77 @@ def _require_rows(df: DataFrame, what: str) -> None:
 
 
 def ingest_news(spark: SparkSession, payloads: DataFrame, registry: DataFrame, warehouse: str,
-                limit: int | None = None, skip_loaded: bool = True,
-                require_rows: bool = False) -> tuple[DataFrame, str | None]:
-    """Append bronze articles of live-feed payloads not loaded before; quarantine rejects; write the summary.
+                limit: int | None = None, again: Iterable[str] = (), require_rows: bool = False,
+                choose: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, str | None]:
+    """Append bronze articles of live-feed payloads not loaded before, with their rejects and summary.
 
     Each entry is parsed once into a staging table that records its outcome; the rows
-    appended and the rejects quarantined both read that table. With ``limit``, only the first
-    entries of each payload are loaded, and a later run with a higher limit or none takes the rest.
+    appended and the rejects quarantined both read that table and belong to one batch. With
+    ``limit``, only the first entries of each payload are loaded, and a later run with a higher
+    limit or none takes the rest. ``again`` names ingestion days whose stored rows and rejects
+    this batch replaces, so their payloads are parsed even if they were loaded. ``choose``
+    picks the rows to append. Returns them and the batch, or no batch when nothing was left to load.
     """
-    table_root, ledger_root = f"{warehouse}/raw_news_articles", f"{warehouse}/_ledger/raw_news_articles"
-    loaded = loaded_payloads(spark, ledger_root)
-    if skip_loaded:
+    log, again = Batches(spark, warehouse, NEWS), list(again)
+    loaded = log.payloads()
+    if not again:
         payloads = payloads.join(loaded.filter("entries IS NULL").select("payload_id"), "payload_id", "left_anti")
     entries = feeds.parsed_entries(payloads, registry, limit)
-    if skip_loaded:
+    if not again:
         begun = loaded.groupBy("payload_id").agg(F.max("entries").alias("begun"))
         entries = entries.join(begun, "payload_id", "left").filter("begun IS NULL OR entry_pos >= begun").drop("begun")
     stage = f"{warehouse}/_staging/news-{uuid.uuid4().hex[:8]}"
     entries.write.mode("overwrite").parquet(stage)
-    parsed = spark.read.parquet(stage)
-    staged = conform(feeds.loaded_rows(parsed), RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
-    feeds.rejected_units(parsed).write.mode("append").parquet(f"{warehouse}/ingest_rejects")
+    parsed = spark.read.schema(entries.schema).parquet(stage)
+    rows = feeds.loaded_rows(parsed)
+    staged = conform(choose(rows) if choose else rows, RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
     if require_rows:
         _require_rows(staged, "news ingestion")
-    reached = F.max("entry_pos") + 1
-    live = parsed.groupBy("payload_id").agg((F.when(reached >= limit, limit) if limit else F.lit(None)).alias("entries"))
-    if live.limit(1).count() == 0:
-        return staged, None
-    batch = append_batch(staged, live, table_root, ledger_root, NEWS_PARTITIONS)
-    run_summary(staged, with_regions=True).write.mode("overwrite").json(f"{warehouse}/_runs/news-{batch}")
+    left = F.when(F.max("entry_pos") >= limit, limit) if limit else F.lit(None)
+    live = parsed.groupBy("payload_id").agg(left.alias("entries"))
+    batch = None
+    if again or live.limit(1).count():
+        batch = log.new_id()
+        log.write(batch, NEWS, staged, NEWS_PARTITIONS)
+        log.write(batch, REJECTS, feeds.rejected_units(parsed))
+        run_summary(log.read(NEWS, RAW_NEWS_SCHEMA, batch), with_regions=True).write.mode("overwrite").json(
+            f"{warehouse}/_runs/news-{batch}"
+        )
+        log.commit(batch, live, again)
     storage.remove_own_folder(spark, stage)
-    return read_batches_of(spark, table_root, [batch], RAW_NEWS_SCHEMA), batch
+    return log.read(NEWS, RAW_NEWS_SCHEMA, batch) if batch else spark.createDataFrame([], RAW_NEWS_SCHEMA), batch
 
 
-def ingest_jobs(spark: SparkSession, payloads: DataFrame, warehouse: str,
-                skip_loaded: bool = True) -> tuple[DataFrame, str | None]:
-    """Append bronze job rows of all three boards; quarantine rejects; write the summary.
+def ingest_jobs(spark: SparkSession, payloads: DataFrame, warehouse: str) -> tuple[DataFrame, str | None]:
+    """Append bronze job rows of all three boards' payloads not loaded before, with their rejects and summary.
 
     Cards and feed items are parsed once into a staging table with their outcome.
     """
-    table_root, ledger_root = f"{warehouse}/raw_job_postings", f"{warehouse}/_ledger/raw_job_postings"
+    log = Batches(spark, warehouse, JOBS)
     boards = payloads.filter(F.col("source").isin("linkedin", "indeed", "remoteok"))
-    if skip_loaded:
-        boards = boards.join(loaded_payloads(spark, ledger_root).select("payload_id"), "payload_id", "left_anti")
+    units = job_pages.job_units(boards.join(log.payloads().select("payload_id"), "payload_id", "left_anti"))
     stage = f"{warehouse}/_staging/jobs-{uuid.uuid4().hex[:8]}"
-    job_pages.job_units(boards).write.mode("overwrite").parquet(stage)
-    units = spark.read.parquet(stage)
-    staged = conform(units.filter(F.col("outcome") == "loaded"), RAW_JOBS_SCHEMA, RAW_JOBS_REQUIRED)
-    job_pages.rejected_job_units(units).write.mode("append").parquet(f"{warehouse}/ingest_rejects")
-    loaded = units.select("payload_id").distinct()
-    if loaded.limit(1).count() == 0:
-        return staged, None
-    batch = append_batch(staged, loaded, table_root, ledger_root, JOB_PARTITIONS)
-    run_summary(staged, with_regions=False).write.mode("overwrite").json(f"{warehouse}/_runs/jobs-{batch}")
+    units.write.mode("overwrite").parquet(stage)
+    units = spark.read.schema(units.schema).parquet(stage)
+    loaded = units.select("payload_id", F.lit(None).alias("entries")).distinct()
+    batch = None
+    if loaded.limit(1).count():
+        batch = log.new_id()
+        staged = conform(units.filter(F.col("outcome") == "loaded"), RAW_JOBS_SCHEMA, RAW_JOBS_REQUIRED)
+        log.write(batch, JOBS, staged, JOB_PARTITIONS)
+        log.write(batch, REJECTS, job_pages.rejected_job_units(units))
+        run_summary(log.read(JOBS, RAW_JOBS_SCHEMA, batch), with_regions=False).write.mode("overwrite").json(
+            f"{warehouse}/_runs/jobs-{batch}"
+        )
+        log.commit(batch, loaded)
     storage.remove_own_folder(spark, stage)
-    return read_batches_of(spark, table_root, [batch], RAW_JOBS_SCHEMA), batch
+    return log.read(JOBS, RAW_JOBS_SCHEMA, batch) if batch else spark.createDataFrame([], RAW_JOBS_SCHEMA), batch
+
+
+def stored_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Quarantined entries, cards and empty payloads of all committed news and job batches."""
+    news, jobs_ = (Batches(spark, warehouse, ledger).read(REJECTS, REJECTS_SCHEMA) for ledger in (NEWS, JOBS))
+    return news.unionByName(jobs_)
 
 
 def news_ingest_run(spark: SparkSession, base: str, warehouse: str | None = None, limit: int | None = None):
@@ -186,25 +143,44 @@ def job_ingest_run(spark: SparkSession, base: str, warehouse: str | None = None)
 def incremental_news_ingest(spark: SparkSession, base: str, warehouse: str | None = None):
     """Append only articles whose id is not yet in the bronze table; one row per new id.
 
-    The earliest fetch wins (then the smallest payload id, then the earliest entry).
-    Rerunning after the append, or after a stop part-way, adds nothing twice because the
-    new rows are decided against the bronze table as it stands.
+    The earliest fetch wins (then the smallest payload id, then the earliest entry). Known are
+    the ids of the given table and of committed batches, so a rerun, or a run after a stop
+    part-way, adds nothing twice and loses nothing.
     """
     use_utc(spark)
     wh = warehouse or storage.new_folder(spark, "incremental-ingest")
-    target = f"{wh}/raw_news_articles"
-    existing = read_table(spark, base, "raw_news_articles").select("article_id")
-    appended = storage.read_if_present(spark, target, RAW_NEWS_SCHEMA).select("article_id")
-    known = existing.unionByName(appended).distinct()
-    rows = feeds.bronze_articles(read_table(spark, base, "payloads"), read_table(spark, base, "feed_registry"))
-    fresh = rows.join(known, "article_id", "left_anti")
-    first = one_per_key(fresh, ["article_id"], [F.col("fetched_at"), F.col("payload_id"), F.col("entry_pos")])
-    new_rows = conform(first, RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
-    stage = f"{wh}/_staging/incremental-{uuid.uuid4().hex[:8]}"
-    new_rows.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(RAW_NEWS_SCHEMA).parquet(stage)
-    append_partitioned(staged, target, NEWS_PARTITIONS)
-    return staged
+    appended = Batches(spark, wh, NEWS).read(NEWS, RAW_NEWS_SCHEMA)
+    known = read_table(spark, base, NEWS).select("article_id").unionByName(appended.select("article_id")).distinct()
+
+    def first_of_new(rows: DataFrame) -> DataFrame:
+        fresh = rows.join(known, "article_id", "left_anti")
+        return one_per_key(fresh, ["article_id"], [F.col("fetched_at"), F.col("payload_id"), F.col("entry_pos")])
+
+    rows, _ = ingest_news(spark, read_table(spark, base, "payloads"), read_table(spark, base, "feed_registry"), wh,
+                          choose=first_of_new)
+    return rows
+
+
+def reprocess_recent_news(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None, lookback: int = 7):
+    """Parse the news payloads of the last days again and replace their stored articles and rejects.
+
+    The days run from ``as_of`` minus ``lookback`` to ``as_of``, which defaults to the day of the
+    latest fetch. The new rows and the end of the old ones are one commit, so a run that stops
+    leaves the table as it was. A warehouse without articles first takes in all payloads.
+    Returns the stored rows of those days.
+    """
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "reprocess-news")
+    payloads, registry = read_table(spark, base, "payloads"), read_table(spark, base, "feed_registry")
+    log = Batches(spark, wh, NEWS)
+    if not log.committed():
+        ingest_news(spark, payloads, registry, wh)
+    last = as_date(as_of or payloads.agg(F.max("fetched_at").cast("date").cast("string")).first()[0] or EPOCH)
+    days = [(last - dt.timedelta(days=n)).isoformat() for n in range(lookback, -1, -1)]
+    end = F.lit((last + dt.timedelta(days=1)).isoformat()).cast("timestamp")
+    recent = payloads.filter((F.col("fetched_at") >= F.lit(days[0]).cast("timestamp")) & (F.col("fetched_at") < end))
+    ingest_news(spark, recent, registry, wh, again=days)
+    return log.read(NEWS, RAW_NEWS_SCHEMA).filter(F.col("ingestion_date").isin(*days))
 
 
 def export_articles_json(spark: SparkSession, base: str, folder: str | None = None):
@@ -258,8 +234,7 @@ def silver_job_postings_run(spark: SparkSession, base: str, warehouse: str | Non
     wh = warehouse or storage.new_folder(spark, "silver-jobs")
     raw = read_table(spark, base, "raw_job_postings")
     if run_time is None:
-        latest = raw.agg(F.max("ingestion_date")).first()[0]
-        run_time = resolve_run_time(dt.date.fromisoformat(latest[:10]), None)
+        run_time = resolve_run_time(resolve_as_of(raw, None), None)
     silver = jobs.silver_job_postings(raw, resolve_run_time(dt.date(1970, 1, 1), run_time))
     path = f"{wh}/silver_job_postings"
     overwrite_partitioned(silver, path, ["ingestion_date", "region"])
@@ -355,10 +330,10 @@ def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None,
     history_news = read_table(spark, base, "raw_news_articles")
     history_jobs = read_table(spark, base, "raw_job_postings")
     news = history_news.unionByName(
-        read_batches(spark, f"{wh}/raw_news_articles", f"{wh}/_ledger/raw_news_articles", RAW_NEWS_SCHEMA)
+        Batches(spark, wh, NEWS).read(NEWS, RAW_NEWS_SCHEMA)
     )
     job_rows = history_jobs.unionByName(
-        read_batches(spark, f"{wh}/raw_job_postings", f"{wh}/_ledger/raw_job_postings", RAW_JOBS_SCHEMA)
+        Batches(spark, wh, JOBS).read(JOBS, RAW_JOBS_SCHEMA)
     )
     day = resolve_as_of(news, as_of)
     run_ts = resolve_run_time(day, run_time)

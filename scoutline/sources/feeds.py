@@ -16,9 +16,11 @@ from .tables import RAW_NEWS_COLUMNS, RAW_NEWS_SCHEMA
 # An RSS item or Atom entry, skipping CDATA sections and comments at the top level.
 # Inside an entry, text runs are consumed possessively and CDATA and comments are stepped
 # over, so the match needs no backtracking on large bodies.
+# An empty entry may close itself, and a name may carry a prefix.
 ENTRY_PATTERN = (
     r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
-    r"|(<(item|entry)[\s>/](?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/\2\s*>))*+</\2\s*>)"
+    r"|(<((?:[A-Za-z_][\w.-]*+:)?(?:item|entry))(?=[\s>/])[^>]*+"
+    r"(?:(?<=/)>|(?<!/)>(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/\2\s*>))*+</\2\s*>))"
 )
 
 # The markup inside an Atom content element that holds elements instead of text.
@@ -33,8 +35,8 @@ ENTRY_SCHEMA = (
     "category array<struct<_VALUE:string,_term:string>>, _corrupt_record string"
 )
 
-# Prefixes of an entry's tags, and prefixes that a body declares.
-TAG_PREFIX = r"</?([A-Za-z_][\w.-]*):"
+# Prefixes of tags and attributes, in tags without attribute values, and prefixes that a body declares.
+USED_PREFIX = r"(?:</?|\s)(?!xmlns:)([A-Za-z_][\w.-]*):[\w.-]+"
 DECLARED_PREFIX = r"\sxmlns:([A-Za-z_][\w.-]*)\s*="
 
 
@@ -85,15 +87,23 @@ def entries_of(payloads: DataFrame) -> DataFrame:
     return exploded.drop("body").withColumn("entry_pos", F.col("entry_pos").cast("int"))
 
 
+def plain_names(entry_xml: Column) -> Column:
+    """An entry whose own tag has a prefix, with that prefix taken off all tags."""
+    prefix = F.regexp_extract(entry_xml, r"^<([\w.-]+:)", 1)
+    opened = F.replace(entry_xml, F.concat(F.lit("<"), prefix), F.lit("<"))
+    return F.when(prefix == "", entry_xml).otherwise(F.replace(opened, F.concat(F.lit("</"), prefix), F.lit("</")))
+
+
 def parse_entry(entry_xml: Column) -> Column:
     """Entry fields as a struct; ``_corrupt_record`` is set when the entry is not well-formed XML."""
-    return F.from_xml(entry_xml, ENTRY_SCHEMA, markup.XML_OPTIONS)
+    return F.from_xml(plain_names(entry_xml), ENTRY_SCHEMA, markup.XML_OPTIONS)
 
 
 def well_formed(p: str = "_p") -> Column:
     """True for a parsed entry that is well-formed and uses only prefixes that its body declares."""
     markup_only = F.regexp_replace("entry_xml", r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->", "")
-    used = F.regexp_extract_all(markup_only, F.lit(TAG_PREFIX), F.lit(1))
+    tags = F.array_join(F.regexp_extract_all(markup_only, F.lit(r"<[^<>]*>"), F.lit(0)), "")
+    used = F.regexp_extract_all(F.regexp_replace(tags, r"\"[^\"]*\"|'[^']*'", "''"), F.lit(USED_PREFIX), F.lit(1))
     own = F.regexp_extract_all("entry_xml", F.lit(DECLARED_PREFIX), F.lit(1))
     known = F.concat("declared_prefixes", own, F.array(F.lit("xml")))
     return F.col(f"{p}._corrupt_record").isNull() & (F.size(F.array_except(used, known)) == 0)
@@ -139,7 +149,7 @@ def article_fields(p: str = "_p") -> list[Column]:
     content = F.coalesce(
         F.get(e.getField("content:encoded"), 0),
         _first_nonempty(e.getField("content"), "_VALUE"),
-        F.nullif(F.regexp_extract("entry_xml", CONTENT_PATTERN, 1), F.lit("")),
+        F.nullif(F.regexp_extract(plain_names(F.col("entry_xml")), CONTENT_PATTERN, 1), F.lit("")),
         description,
     )
     author = F.coalesce(
@@ -188,15 +198,18 @@ def parsed_entries(payloads: DataFrame, registry: DataFrame, limit: int | None =
     """Every entry of every live-feed payload, parsed once, with its outcome.
 
     ``outcome`` is 'loaded' for a well-formed entry, 'entry' for a malformed one and
-    'empty' for a payload with no entry; article columns are filled for loaded rows.
+    'empty' for a payload with no entry; article columns are filled for loaded rows. The first
+    entry beyond ``limit`` stands as 'later', which shows that its payload has more to load.
     Rows and rejects both derive from this one parse.
     """
     entries = entries_of(live_payloads(payloads, registry))
     if limit:
-        entries = entries.filter(F.col("entry_pos").isNull() | (F.col("entry_pos") < limit))
-    parsed = entries.withColumn("_p", F.when(F.col("entry_xml").isNotNull(), parse_entry(F.col("entry_xml"))))
+        entries = entries.filter(F.col("entry_pos").isNull() | (F.col("entry_pos") <= limit))
+    later = F.coalesce(F.col("entry_pos") >= limit, F.lit(False)) if limit else F.lit(False)
+    parsed = entries.withColumn("_p", F.when(F.col("entry_xml").isNotNull() & ~later, parse_entry(F.col("entry_xml"))))
     outcome = (
         F.when(F.col("entry_pos").isNull(), "empty")
+        .when(later, "later")
         .when(~well_formed(), "entry")
         .otherwise("loaded")
     )
@@ -217,12 +230,12 @@ def loaded_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_units(parsed: DataFrame) -> DataFrame:
     """The rejects of ``parsed_entries``: malformed entries and empty payloads, with a reason."""
-    return parsed.filter(F.col("outcome") != "loaded").select(
+    return parsed.filter(F.col("outcome").isin("entry", "empty")).select(
         "payload_id", "entry_pos", F.col("outcome").alias("kind"),
         F.when(F.col("outcome") == "empty", "feed has no item or entry").otherwise(
             "entry is not well-formed XML"
         ).alias("reason"),
-        "source",
+        "source", "ingestion_date",
     )
 
 
@@ -256,16 +269,16 @@ def lenient_articles(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     """Bronze article rows of every entry of a live-feed payload, repairing malformed ones.
 
     Well-formed entries load as in ``bronze_articles``; a malformed entry is repaired
-    with ``repair_markup`` and loads when the repair makes it well-formed, flagged
-    ``repaired``. Entries that stay broken are left out.
+    with ``repair_markup`` and loads when the result can be read, even with prefixes that
+    nothing declares, flagged ``repaired``. Entries that stay broken are left out.
     """
     entries = entries_of(live_payloads(payloads, registry)).filter(F.col("entry_pos").isNotNull())
     first = entries.withColumn("_p", parse_entry(F.col("entry_xml")))
-    broken = first.filter(F.col("_p._corrupt_record").isNotNull()).withColumn(
+    broken = first.filter(~well_formed()).withColumn(
         "_p", parse_entry(repair_markup(F.col("entry_xml")))
     )
     parsed = first.filter(well_formed()).withColumn("repaired", F.lit(False)).unionByName(
-        broken.filter(well_formed()).withColumn("repaired", F.lit(True))
+        broken.filter("_p._corrupt_record IS NULL").withColumn("repaired", F.lit(True))
     )
     return parsed.select(
         *article_fields(),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -48,6 +49,11 @@ RAW_JOBS_COLUMNS = [
 RAW_JOBS_SCHEMA = StructType([StructField(c, _S) for c in RAW_JOBS_COLUMNS])
 RAW_JOBS_REQUIRED = ["job_id", "source", "ingestion_timestamp", "ingestion_date"]
 
+REJECTS_SCHEMA = StructType([
+    StructField("payload_id", LongType()), StructField("entry_pos", IntegerType()),
+    *[StructField(c, _S) for c in ("kind", "reason", "source", "ingestion_date")],
+])
+
 FEED_SCHEMA = StructType(
     [
         StructField("url", _S),

@@ -1,7 +1,8 @@
 """Structured Streaming forms of ingestion, first-seen articles and daily activity.
 
 Each job keeps its progress in a checkpoint folder, so a restart resumes where the
-last committed micro-batch ended. Sinks are ``foreachBatch`` writers that put each
+last committed micro-batch ended. News ingestion appends to the batches that scheduled runs
+append to, under the same ledger. Other sinks are ``foreachBatch`` writers that put each
 micro-batch into its own ``batch_id=<n>`` folder with overwrite: a batch that runs
 again after a failure replaces its own output instead of adding to it, which makes
 the at-least-once batch execution exactly-once in the stored result.
@@ -18,17 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.select import one_per_key
-from ..sources import feeds, storage
-from ..sources.tables import (
-    PAYLOADS_SCHEMA,
-    RAW_NEWS_COLUMNS,
-    RAW_NEWS_REQUIRED,
-    RAW_NEWS_SCHEMA,
-    conform,
-    read_table,
-    table_path,
-)
 from ..plans.articles import as_of_of, silver_articles, use_utc
+from ..plans.runs import NEWS, ingest_news
+from ..sources import storage
+from ..sources.batches import Batches
+from ..sources.tables import PAYLOADS_SCHEMA, RAW_NEWS_COLUMNS, RAW_NEWS_SCHEMA, read_table, table_path
 
 DAILY_KEYS = ["ingestion_date", "region", "source"]
 
@@ -70,17 +65,12 @@ def stream_news_ingest(spark: SparkSession, base: str, warehouse: str | None = N
         _landed_files(spark, PAYLOADS_SCHEMA, max_files_per_trigger).parquet(_stream_path(spark, base, "payloads"))
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(feeds.bronze_articles(batch, registry), RAW_NEWS_SCHEMA, RAW_NEWS_REQUIRED)
-        rows.write.mode("overwrite").partitionBy("source", "ingestion_date").parquet(
-            f"{wh}/raw_news_articles/batch_id={batch_id}"
-        )
-        feeds.feed_rejects(batch, registry).write.mode("overwrite").parquet(
-            f"{wh}/ingest_rejects/batch_id={batch_id}"
-        )
+    def write(batch: DataFrame, _: int) -> None:
+        # The ledger knows the payloads of a micro-batch that runs again, so they are not appended twice.
+        ingest_news(batch.sparkSession, batch, registry, wh)
 
     _run(payloads.writeStream.foreachBatch(write), f"{wh}/_checkpoints/news-ingest")
-    return storage.read_if_present(spark, f"{wh}/raw_news_articles", RAW_NEWS_SCHEMA).select(*RAW_NEWS_COLUMNS)
+    return Batches(spark, wh, NEWS).read(NEWS, RAW_NEWS_SCHEMA)
 
 
 def _latest_per_key(stored: DataFrame, keys: list[str]) -> DataFrame:

@@ -41,6 +41,39 @@ def test_undeclared_prefix_is_not_well_formed(spark, registry):
     assert [r["well_formed"] for r in rows] == [True, False]
 
 
+def test_empty_items_stand_alone(spark, registry):
+    body = '<rss><item/><item id="1" /><item><title>one</title><link>http://a</link></item><items/></rss>'
+    rows = feeds.bronze_articles(payload(spark, body), registry).orderBy("entry_pos").select("entry_pos", "title", "url").collect()
+    assert [tuple(r) for r in rows] == [(0, "", ""), (1, "", ""), (2, "one", "http://a")]
+
+
+def test_entries_may_have_a_prefix(spark, registry):
+    body = (
+        '<a:feed xmlns:a="http://www.w3.org/2005/Atom"><a:entry><a:title>one</a:title><a:link href="http://a"/></a:entry>'
+        "<b:entry><b:title>two</b:title></b:entry></a:feed>"
+    )
+    entries = feeds.feed_entries(payload(spark, body), registry).orderBy("entry_pos").collect()
+    assert [r["well_formed"] for r in entries] == [True, False] and entries[0]["entry_xml"].startswith("<a:entry>")
+    assert [tuple(r) for r in feeds.bronze_articles(payload(spark, body), registry).select("title", "url").collect()] == [("one", "http://a")]
+
+
+def test_attribute_prefixes_must_be_declared(spark, registry):
+    body = (
+        '<rss xmlns:m="m"><item><title m:a="1">x</title></item><item><title foo:bar="1">y</title></item>'
+        '<item><title a="foo:bar=1 and <b foo:c=\'\'>" xml:lang="en">z: no foo:bar="1"</title></item></rss>'
+    )
+    rows = feeds.feed_entries(payload(spark, body.replace("<b", "&lt;b").replace("\'>\"", "\'&gt;\"")), registry).orderBy("entry_pos").collect()
+    assert [r["well_formed"] for r in rows] == [True, False, True]
+    lenient = feeds.lenient_articles(payload(spark, body), registry).select("title", "repaired").collect()
+    assert ("y", True) in [tuple(r) for r in lenient]
+
+
+def test_a_limited_run_knows_what_it_left(spark, registry):
+    body = "<rss>" + "<item><title>x</title></item>" * 2 + "</rss>"
+    outcomes = lambda limit: [r["outcome"] for r in feeds.parsed_entries(payload(spark, body), registry, limit).orderBy("entry_pos").collect()]
+    assert outcomes(1) == ["loaded", "later"] and outcomes(2) == outcomes(None) == ["loaded", "loaded"]
+
+
 def test_atom_markup_content_is_kept(spark, registry):
     body = '<feed><entry><title>t</title><summary>short</summary><content type="xhtml"><div>long <b>text</b></div></content></entry></feed>'
     assert feeds.bronze_articles(payload(spark, body), registry).first()["content"] == "<div>long <b>text</b></div>"
@@ -60,6 +93,7 @@ def test_a_page_may_start_with_a_card_and_use_single_quotes(spark):
 @pytest.mark.parametrize("text, wanted", [
     ("a&#11;b", "ab"), ("a\x0bb", "ab"), ("El Ni&ntilde;o &laquo;x&raquo; 2&times;3", "El Niño «x» 2×3"),
     ("R&D &unknown; &amp;lt;", "R&D &unknown; &lt;"), ("", ""), (None, None),
+    ("Q&amp;A &#55357;&#56832; &eacute; &check;", "Q&A 😀 é ✓"), ("&#xD83D;&#xDE00;&#55357; &#1114112;&lt;", "😀 <"),
 ])
 def test_entities(spark, text, wanted):
     df = spark.createDataFrame([(text,)], "t string")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoutline.operators.select import one_per_key
@@ -66,6 +68,61 @@ def test_incremental_ingest_adds_nothing_on_rerun(spark, data_dir):
     assert runs.incremental_news_ingest(spark, base, wh).count() == 0
 
 
+def _ingested(spark, base, wh):
+    runs.ingest_news(spark, read_table(spark, base, "payloads"), read_table(spark, base, "feed_registry"), wh)
+
+
+def test_jobs_share_one_table_and_ledger(spark, data_dir):
+    base, wh = f"{data_dir}/sf0.001", _warehouse(spark, "shared")
+    stored = lambda: runs.Batches(spark, wh, runs.NEWS).read(runs.NEWS, runs.RAW_NEWS_SCHEMA)
+    runs.news_ingest_run(spark, base, wh)
+    rows, rejects = stored().collect(), runs.stored_rejects(spark, wh).collect()
+    assert rejects and runs.incremental_news_ingest(spark, base, wh).count() == 0
+    streams.stream_news_ingest(spark, base, wh)
+    runs.daily_refresh(spark, base, wh)
+    assert_same_rows(stored().collect(), rows)
+    news = [r for r in runs.stored_rejects(spark, wh).collect() if r in rejects]
+    assert_same_rows(news, rejects)
+
+
+def test_incremental_ingest_after_a_stopped_run_adds_all_new_articles(spark, data_dir, monkeypatch):
+    base = f"{data_dir}/sf0.001"
+    clean = runs.incremental_news_ingest(spark, base, _warehouse(spark, "clean")).collect()
+    wh = _warehouse(spark, "stopped")
+    with monkeypatch.context() as m:
+        m.setattr(runs.Batches, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            _ingested(spark, base, wh)
+    assert_same_rows(runs.incremental_news_ingest(spark, base, wh).collect(), clean)
+
+
+def test_reprocessing_replaces_only_the_chosen_days(spark, data_dir, monkeypatch):
+    base, wh = f"{data_dir}/sf0.001", _warehouse(spark, "again")
+    right = runs.news_ingest_run(spark, base, _warehouse(spark, "right")).collect()
+    # Made-up damage: every stored title is wrong, and articles of one feed are missing.
+    log = runs.Batches(spark, wh, runs.NEWS)
+    damaged = spark.createDataFrame(right, runs.RAW_NEWS_SCHEMA).filter("region <> 'sea'").withColumn("title", F.lit("wrong"))
+    batch = log.new_id()
+    log.write(batch, runs.NEWS, damaged, runs.NEWS_PARTITIONS)
+    log.commit(batch)
+    before = log.read(runs.NEWS, runs.RAW_NEWS_SCHEMA).collect()
+    with monkeypatch.context() as m:
+        m.setattr(runs.Batches, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            runs.reprocess_recent_news(spark, base, wh)
+    assert_same_rows(log.read(runs.NEWS, runs.RAW_NEWS_SCHEMA).collect(), before)
+    last = max(r["ingestion_date"] for r in right)
+    first = (dt.date.fromisoformat(last) - dt.timedelta(days=7)).isoformat()
+    for _ in range(2):
+        recent = runs.reprocess_recent_news(spark, base, wh, as_of=last).collect()
+        assert_same_rows(recent, [r for r in right if r["ingestion_date"] >= first])
+        older = [r for r in before if r["ingestion_date"] < first]
+        assert older and recent
+        assert_same_rows(log.read(runs.NEWS, runs.RAW_NEWS_SCHEMA).collect(), older + recent)
+    keys = [(r["payload_id"], r["entry_pos"]) for r in runs.stored_rejects(spark, wh).collect()]
+    assert len(keys) == len(set(keys))
+
+
 def test_json_export_reads_back_equal(spark, data_dir):
     base = f"{data_dir}/odd"
     back = runs.export_articles_json(spark, base, _warehouse(spark, "json"))
@@ -111,8 +168,8 @@ def test_dashboards_served_from_stored_gold_tables(spark, data_dir):
     stored = queries.StoredTables(spark, wh)
     from scoutline.plans import dashboards, leads
 
-    fresh_news = runs.read_batches(spark, f"{wh}/raw_news_articles", f"{wh}/_ledger/raw_news_articles",
-                                   runs.RAW_NEWS_SCHEMA).unionByName(read_table(spark, base, "raw_news_articles"))
+    appended = runs.Batches(spark, wh, runs.NEWS).read(runs.NEWS, runs.RAW_NEWS_SCHEMA)
+    fresh_news = appended.unionByName(read_table(spark, base, "raw_news_articles"))
     rebuilt = queries.marts.gold_regional_trends(runs.silver_articles(fresh_news, stored.as_of))
     assert_same_rows(dashboards.regional_overview(stored.trends).collect(),
                      dashboards.regional_overview(rebuilt).collect())
