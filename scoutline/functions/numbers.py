@@ -58,6 +58,15 @@ def days_before(as_of: str | dt.date, days: int) -> str:
     return (as_date(as_of) - dt.timedelta(days=days)).isoformat()
 
 
+def since(text: Column, day: str | dt.date) -> Column:
+    """True for ISO date-time text on or after ``day``.
+
+    The text is compared as it is too, which lets a scan skip older rows.
+    """
+    first = as_date(day).isoformat()
+    return (text >= first) & (leading_date(text) >= F.lit(first).cast("date"))
+
+
 def leading_date(text: Column) -> Column:
     """Date of the first 10 characters of ISO date-time text; NULL when absent or invalid."""
     return F.try_to_timestamp(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")).cast("date")

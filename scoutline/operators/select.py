@@ -21,19 +21,23 @@ def newest_first(text: Column) -> Column:
     return F.concat(F.translate(text, "0123456789", "9876543210"), F.lit("~"))
 
 
-def one_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def one_per_key(df: DataFrame, keys: list[str], order: list[Column], also: dict[str, Column] | None = None) -> DataFrame:
     """Keep, for each key, the row that comes first under ascending ``order`` (NULLs first).
 
     ``order`` lists ascending sort keys; use ``newest_first`` for a descending time.
-    Rows equal on every order key are interchangeable.
+    Rows equal on every order key are interchangeable. ``also`` names further aggregates over
+    all rows of the key, which become columns.
     """
+    more = also or {}
     columns = df.columns
     packed = F.struct(
         *[o.alias(f"_o{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(c) for c in columns]).alias("_row"),
     )
-    best = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    best = df.groupBy(*[F.col(k) for k in keys]).agg(
+        F.min(packed).alias("_best"), *[c.alias(name) for name, c in more.items()]
+    )
+    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns], *more)
 
 
 def sorted_rows(df: DataFrame, order: list[Column]) -> DataFrame:

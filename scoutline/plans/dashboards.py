@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import days_before, leading_date, round_half_up
+from ..functions.numbers import days_before, leading_date, round_half_up, since
 from ..operators.select import sorted_rows, top_k, with_share
 
 def deal_order_tail() -> list[F.Column]:
@@ -21,7 +21,7 @@ def deal_order_tail() -> list[F.Column]:
 
 
 def _published_since(as_of: dt.date, days: int) -> F.Column:
-    return leading_date(F.col("published_date")) >= F.lit(days_before(as_of, days)).cast("date")
+    return since(F.col("published_date"), days_before(as_of, days))
 
 
 def regional_overview(trends: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def deals_this_week(tracker: DataFrame, as_of: dt.date, days: int = 7) -> DataFr
 
 def biggest_deals_this_month(tracker: DataFrame, as_of: dt.date, k: int = 10) -> DataFrame:
     first = as_of.replace(day=1)
-    recent = tracker.filter(leading_date(F.col("published_date")) >= F.lit(first))
+    recent = tracker.filter(since(F.col("published_date"), first))
     order = [F.col("funding_amount_millions").desc_nulls_last(), F.col("published_date").desc(), *deal_order_tail()]
     return top_k(recent, order, k).select("rank", "title", "funding_amount_millions", "region", "url")
 

@@ -8,27 +8,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import text
+from ..functions import rules, text
 from ..operators.select import newest_first, one_per_key
 from ..sources.tables import RAW_JOBS_COLUMNS
 
 ENRICHED_JOB_COLUMNS = RAW_JOBS_COLUMNS + [
     "job_categories", "seniority_level", "region", "salary_range", "is_remote", "processing_timestamp",
 ]
+SENIOR_LEVELS = ["c_level", "vp", "director"]
 SILVER_JOB_COLUMNS = ENRICHED_JOB_COLUMNS + ["relevance_score"]
 
 
-def latest_per_url(raw: DataFrame) -> DataFrame:
+def latest_per_url(raw: DataFrame, also: dict[str, F.Column] | None = None) -> DataFrame:
     """One row per url (NULL and '' are groups of their own): the newest fetch.
 
     Ties go to the smallest source, then search title, then search location, NULLs first.
+    ``also`` names aggregates over all rows of a url.
     """
     order = [newest_first(F.col("ingestion_timestamp")), F.col("source"), F.col("search_title"),
              F.col("search_location")]
-    return one_per_key(raw.select(*RAW_JOBS_COLUMNS), ["url"], order)
+    return one_per_key(raw.select(*RAW_JOBS_COLUMNS), ["url"], order, also)
 
 
 def enrich_jobs(raw: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -117,6 +119,41 @@ def jobs_with_company_funding(silver: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def new_job_alerts(raw: DataFrame, as_of: dt.date, run_time: dt.datetime) -> DataFrame:
+    """Senior postings in target regions whose url appeared for the first time on ``as_of``.
+
+    All rows of such a url carry that day, so only the day's rows are classified; older rows
+    give their urls alone.
+    """
+    day, named = F.lit(as_of.isoformat()), F.coalesce(F.col("url"), F.lit("")) != ""
+    older = raw.filter(named & (F.col("ingestion_date") < day)).select("url").distinct()
+    new = raw.filter(named & (F.col("ingestion_date") == day)).join(older, "url", "left_anti")
+    rows = silver_job_postings(new, run_time).filter(
+        F.col("seniority_level").isin(SENIOR_LEVELS) & F.col("region").isin(rules.TARGET_JOB_REGIONS)
+    )
+    return rows.select(
+        "url", "title", "company", "location", "source", "seniority_level", "region", "relevance_score", "salary_range"
+    ).orderBy(F.col("relevance_score").desc(), "url")
+
+
+def company_hiring_trend(raw: DataFrame) -> DataFrame:
+    """New postings of each company per week (from Monday), against the calendar week before."""
+    postings = latest_per_url(raw, {"first_seen": F.min("ingestion_date")}).select(
+        F.lower(text.strip_ws(F.col("company"))).alias("company"), text.seniority_level(F.col("title")).isin(SENIOR_LEVELS).alias("senior"),
+        F.date_trunc("week", F.to_date("first_seen")).cast("date").alias("week"),
+    ).filter(F.coalesce(F.col("company"), F.lit("")) != "")
+    weekly = postings.groupBy("company", "week").agg(
+        F.count(F.lit(1)).alias("new_postings"), F.count_if("senior").alias("senior_postings")
+    )
+    # A range over week numbers, so that a week without postings counts as none.
+    number = F.expr("datediff(week, DATE '1970-01-05') div 7")
+    before = F.sum("new_postings").over(Window.partitionBy("company").orderBy(number).rangeBetween(-1, -1))
+    return weekly.withColumn("previous_postings", F.coalesce(before, F.lit(0))).select(
+        "company", F.col("week").cast("string").alias("week_start"), "new_postings", "senior_postings", "previous_postings",
+        (F.col("new_postings") - F.col("previous_postings")).alias("change"),
+    )
+
+
 SALARY_NUMBER = r"(?i)(\d+(?:,\d{3})*)\s*(k)?"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules, text
-from ..functions.numbers import days_before, leading_date, round_half_up
+from ..functions.numbers import days_before, leading_date, round_half_up, since
 from ..operators.select import sorted_rows, top_k, top_n_per_group
 
 OPPORTUNITY_COLUMNS = [
@@ -144,7 +144,7 @@ def regional_opportunities(opps: DataFrame, region: str, min_score: int = 5) ->
 
 def recent_opportunities(opps: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     day = leading_date(F.col("published_date"))
-    rows = opps.filter(day >= F.lit(days_before(as_of, days)).cast("date")).withColumn(
+    rows = opps.filter(since(F.col("published_date"), days_before(as_of, days))).withColumn(
         "days_ago", F.datediff(F.lit(as_of), day).cast("int")
     )
     return sorted_rows(rows, [F.col("opportunity_score").desc(), F.col("published_date").desc_nulls_last()]).select(
@@ -178,7 +178,7 @@ def multi_signal_companies(leads: DataFrame, min_signals: int = 3, k: int = 30)
 
 
 def weekly_regional_digest(opps: DataFrame, as_of: dt.date, days: int = 7, per_region: int = 3) -> DataFrame:
-    recent = opps.filter(leading_date(F.col("published_date")) >= F.lit(days_before(as_of, days)).cast("date"))
+    recent = opps.filter(since(F.col("published_date"), days_before(as_of, days)))
     order = [
         F.col("opportunity_score").desc(), F.col("published_date").desc(), F.col("article_id").asc(),
         F.col("ingestion_date").desc(), F.col("source").asc(), F.col("title").asc(),

@@ -8,18 +8,21 @@ so a query never reads the clock.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.numbers import as_date
+from ..operators.select import top_k
+from ..sources import storage
 from ..sources.tables import RAW_NEWS_COLUMNS, read_table
-from . import dashboards, digest, jobs, leads, marts, reports
+from . import dashboards, deals, digest, jobs, leads, marts, reports
 from .articles import (
+    EPOCH,
     as_of_of,
     load_news,
+    resolve_as_of,
     resolve_run_time,
     score_opportunities,
     silver_articles,
@@ -86,18 +89,51 @@ class StoredTables(NewsTables):
         use_utc(spark)
         self.spark = spark
         self.base = warehouse
-        self.raw = spark.read.parquet(f"{warehouse}/silver_articles").select(*RAW_NEWS_COLUMNS)
-        day = as_of or self.raw.agg(F.max("ingestion_date")).first()[0]
-        self.as_of = as_date(day)
+        self.raw = self.silver.select(*RAW_NEWS_COLUMNS)
+        self.as_of = resolve_as_of(self.raw, as_of)
         self.run_time = resolve_run_time(self.as_of, run_time)
-        self.silver = spark.read.parquet(f"{warehouse}/silver_articles")
-        self.opportunities = spark.read.parquet(f"{warehouse}/gold_cto_opportunities")
-        self.company_leads = spark.read.parquet(f"{warehouse}/gold_company_leads")
-        self.tracker = spark.read.parquet(f"{warehouse}/gold_funding_tracker")
-        self.daily = spark.read.parquet(f"{warehouse}/gold_daily_activity")
-        self.trends = spark.read.parquet(f"{warehouse}/gold_regional_trends")
-        self.mentions = spark.read.parquet(f"{warehouse}/gold_company_mentions")
-        self.categories = spark.read.parquet(f"{warehouse}/gold_category_analysis")
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.base}/{name}")
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self._stored("silver_articles").withColumn("ingestion_date", F.col("ingestion_date").cast("string"))
+
+    @cached_property
+    def opportunities(self) -> DataFrame:
+        return self._stored("gold_cto_opportunities")
+
+    @cached_property
+    def company_leads(self) -> DataFrame:
+        return self._stored("gold_company_leads")
+
+    @cached_property
+    def tracker(self) -> DataFrame:
+        return self._stored("gold_funding_tracker")
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self._stored("gold_daily_activity")
+
+    @cached_property
+    def trends(self) -> DataFrame:
+        return self._stored("gold_regional_trends")
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        return self._stored("gold_company_mentions")
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return self._stored("gold_category_analysis")
+
+    def register(self) -> list[str]:
+        """Make every stored silver and gold table readable by name in SQL; return the names."""
+        names = [n for n in storage.list_children(self.spark, self.base) if n.startswith(("silver_", "gold_", "vc_"))]
+        for name in names:
+            (self.silver if name == "silver_articles" else self._stored(name)).createOrReplaceTempView(name)
+        return names
 
 
 class JobTables:
@@ -107,11 +143,8 @@ class JobTables:
         use_utc(spark)
         self.raw = read_table(spark, base, "raw_job_postings")
         if run_time is None:
-            plain = read_table(spark, base, "raw_job_postings")
-            latest = plain.agg(F.max("ingestion_date")).first()[0]
-            day = dt.date.fromisoformat(latest[:10]) if latest else dt.date(1970, 1, 1)
-            run_time = resolve_run_time(day, None)
-        self.run_time = resolve_run_time(dt.date(1970, 1, 1), run_time)
+            run_time = resolve_run_time(resolve_as_of(self.raw, None), None)
+        self.run_time = resolve_run_time(EPOCH, run_time)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -470,6 +503,53 @@ def jobs_ingested_on(spark, base, as_of=None):
     ).limit(20)
 
 
+# Deals and previews.
+
+
+def vc_pe_deals(spark, base):
+    return deals.vc_pe_deals(load_news(spark, base))
+
+
+def investor_activity(spark, base):
+    return deals.investor_activity(load_news(spark, base))
+
+
+def new_job_alerts(spark, base, as_of=None):
+    raw = JobTables(spark, base, EPOCH.isoformat()).raw
+    day = resolve_as_of(raw, as_of)
+    return jobs.new_job_alerts(raw, day, resolve_run_time(day, None))
+
+
+def company_hiring_trend(spark, base):
+    return jobs.company_hiring_trend(JobTables(spark, base, EPOCH.isoformat()).raw)
+
+
+def preview_of(t: NewsTables) -> DataFrame:
+    """The leading rows of each main gold table in one listing."""
+    articles = [F.col("article_id").asc_nulls_first(), F.col("ingestion_date").desc_nulls_last(), F.col("source").asc_nulls_first()]
+    region = F.col("region").asc_nulls_first()
+    companies = [F.col("company").asc_nulls_first(), region]
+    shown = [
+        ("gold_regional_trends", t.trends, 20, ["total_articles"], [region], F.lit(None)),
+        ("gold_company_mentions", t.mentions, 10, ["mention_count"], companies, F.col("company")),
+        ("gold_funding_tracker", t.tracker, 10, ["published_date"], articles, F.col("title")),
+        ("gold_company_leads", t.company_leads, 15, ["total_signals", "last_mentioned"], companies, F.col("company")),
+        ("gold_cto_opportunities", t.opportunities, 20, ["opportunity_score", "published_date"], articles, F.col("title")),
+    ]
+    parts = []
+    for table, rows, n, order, ties, name in shown:
+        value = "funding_amount_millions" if table == "gold_funding_tracker" else order[0]
+        leading = top_k(rows, [*[F.col(c).desc_nulls_last() for c in order], *ties], n)
+        parts.append(leading.select(
+            F.lit(table).alias("table_name"), "rank", name.cast("string").alias("name"), "region", F.col(value).cast("double").alias("value")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_preview(spark, base, as_of=None):
+    return preview_of(NewsTables(spark, base, as_of))
+
+
 # SQL access.
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ from ..sources.tables import (
     overwrite_snapshot,
     read_table,
 )
-from . import digest, jobs, leads, marts, reports
+from . import dashboards, deals, digest, incremental, jobs, leads, marts, reports
 from .articles import EPOCH, resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc
 from .ingest import run_summary
+from .queries import StoredTables
 
 NEWS, JOBS, REJECTS = "raw_news_articles", "raw_job_postings", "ingest_rejects"
 NEWS_PARTITIONS = ["source", "ingestion_date"]
@@ -244,8 +246,13 @@ def silver_job_postings_run(spark: SparkSession, base: str, warehouse: str | Non
 
 
 def write_marts(silver: DataFrame, warehouse: str, run_time: dt.datetime) -> DataFrame:
-    """Replace the five news marts; one row per table with the rows it holds after the write."""
+    """Replace the five news marts; one row per table with the rows it holds after the write.
+
+    Where the warehouse also refreshes them incrementally, the days' partial tables follow.
+    """
     spark = silver.sparkSession
+    if storage.exists(spark, f"{warehouse}/_partials/activity"):
+        incremental.store_days(silver, warehouse, run_time, whole=True)
     counts = []
     for name, build in marts.MART_BUILDERS.items():
         df = build(silver, run_time) if name == "gold_daily_activity" else build(silver)
@@ -314,6 +321,74 @@ def daily_digest_run(spark: SparkSession, base: str, warehouse: str | None = Non
     return write_digest(leads.gold_cto_opportunities(scored), leads.gold_company_leads(scored), day, wh, prefix)
 
 
+def vc_pe_deals_run(spark: SparkSession, base: str, warehouse: str | None = None):
+    """Replace the deals table: one row per funding round of a company."""
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "deals")
+    found = deals.vc_pe_deals(read_table(spark, base, NEWS))
+    overwrite_snapshot(found, f"{wh}/vc_pe_deals")
+    return _read_back(spark, f"{wh}/vc_pe_deals", found)
+
+
+def gold_job_opportunities_run(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None):
+    """Replace the gold job table: target roles in target regions with their company's latest deal."""
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "job-opportunities")
+    raw = read_table(spark, base, NEWS)
+    day = resolve_as_of(raw, as_of)
+    silver = jobs.silver_job_postings(read_table(spark, base, JOBS), resolve_run_time(day, None))
+    found = deals.gold_job_opportunities(silver, raw, day)
+    overwrite_snapshot(found, f"{wh}/gold_job_opportunities")
+    return _read_back(spark, f"{wh}/gold_job_opportunities", found)
+
+
+#: Each dashboard's rows from the stored layers, the bronze articles and the day of the refresh.
+DASHBOARDS: dict[str, Callable[[StoredTables, DataFrame], DataFrame]] = {
+    "regional_overview": lambda t, raw: dashboards.regional_overview(t.trends),
+    "recent_funding_rounds": lambda t, raw: dashboards.recent_funding_rounds(t.tracker, t.as_of),
+    "daily_activity_trend": lambda t, raw: dashboards.daily_activity_trend(t.daily),
+    "top_companies": lambda t, raw: dashboards.top_companies(t.mentions),
+    "category_breakdown": lambda t, raw: dashboards.category_breakdown(t.categories),
+    "funding_by_round": lambda t, raw: dashboards.funding_by_round(t.tracker),
+    "source_performance": lambda t, raw: dashboards.source_performance(t.daily),
+    "hiring_vs_layoffs": lambda t, raw: dashboards.hiring_vs_layoffs(t.daily),
+    "high_value_deals": lambda t, raw: dashboards.high_value_deals(t.tracker),
+    "weekly_summary": lambda t, raw: dashboards.weekly_summary(t.silver, t.as_of),
+    "content_freshness": lambda t, raw: dashboards.content_freshness(raw, t.as_of),
+    "top_headlines": lambda t, raw: dashboards.top_headlines(t.silver, t.as_of),
+}
+
+
+def dashboard_refresh(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None):
+    """Replace the twelve dashboard tables from the stored silver and gold tables.
+
+    The marts are built first only where the warehouse has none. No article is analysed again;
+    ``content_freshness`` alone reads the bronze table. The stored tables become views of their
+    names for the session's SQL. Returns the rows written per dashboard and region.
+    """
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "dashboards")
+    raw = read_table(spark, base, NEWS)
+    day = resolve_as_of(raw, as_of)
+    if not storage.committed(spark, f"{wh}/gold_category_analysis"):
+        news_marts_refresh(spark, base, wh, day)
+    stored = StoredTables(spark, wh, day)
+    counts = []
+    for name, build in DASHBOARDS.items():
+        overwrite_snapshot(build(stored, raw), f"{wh}/{name}")
+        counts.append(spark.read.parquet(f"{wh}/{name}").groupBy("region").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("query_name"), "region", "row_count"
+        ))
+    stored.register()
+    raw.createOrReplaceTempView(NEWS)
+    return reduce(DataFrame.unionByName, counts)
+
+
+def compact_news_table(spark: SparkSession, warehouse: str, target: int = 128 << 20) -> DataFrame:
+    """Merge the small files that frequent appends leave in the stored article table."""
+    return Batches(spark, warehouse, NEWS).compact(NEWS, RAW_NEWS_SCHEMA, NEWS_PARTITIONS, target)
+
+
 def daily_refresh(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None, run_time=None):
     """The whole daily chain: append new payloads, rebuild silver and gold, render the digest.
 

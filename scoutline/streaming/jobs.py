@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.select import one_per_key
-from ..plans.articles import as_of_of, silver_articles, use_utc
+from ..plans.articles import EPOCH, as_of_of, silver_articles, use_utc
+from ..plans.deals import high_value_alerts
 from ..plans.runs import NEWS, ingest_news
 from ..sources import storage
 from ..sources.batches import Batches
@@ -123,3 +124,22 @@ def stream_daily_activity(spark: SparkSession, base: str, warehouse: str | None
         *DAILY_KEYS, "total_articles", "funding_articles", "acquisition_articles", "layoff_articles",
         "hiring_articles", "total_funding_usd", F.sort_array("funding_rounds_seen").alias("funding_rounds_seen"),
     )
+
+
+def stream_deal_alerts(spark: SparkSession, base: str, warehouse: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raise one alert for each article on funding of ten million dollars or more, as news arrives.
+
+    The state keeps the ids that had their alert, without a time limit, so a refetch, an edit or
+    a backfilled row raises no second one, and an article whose first version says less is
+    alerted when a later one qualifies.
+    """
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "stream-alerts")
+    raw = _landed_files(spark, RAW_NEWS_SCHEMA, max_files_per_trigger).parquet(
+        _stream_path(spark, base, "raw_news_articles")
+    )
+    alerts = high_value_alerts(silver_articles(raw, EPOCH)).dropDuplicates(["article_id"])
+    _run(alerts.writeStream.outputMode("append").foreachBatch(_batch_writer(f"{wh}/deal_alerts")),
+         f"{wh}/_checkpoints/deal-alerts")
+    return storage.read_if_present(spark, f"{wh}/deal_alerts", alerts.schema).select(*alerts.columns)
