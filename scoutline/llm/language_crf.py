@@ -23,8 +23,9 @@ MAX_PART_WORDS = 2_000_000
 
 
 def tokens(text: str | None) -> list[str]:
-    """The lower-cased runs of letters in the whole text."""
-    return _WORD.findall((text or "").lower())
+    """The lower-cased words of the whole text; none if it has no letter but only number signs such as ½."""
+    found = _WORD.findall((text or "").lower())
+    return found if any(c.isalpha() for word in found for c in word) else []
 
 
 def word_features(word: str) -> list[str]:

@@ -28,7 +28,7 @@ def train(docs: DataFrame, most: int = MAX_DOCS_PER_LANGUAGE) -> language_crf.La
     near = F.lit(False)
     for r in sizes:
         share = min(1.0, 3 * most / r["count"] + 30 / r["count"])
-        near = near | ((F.col("lang") == r["of"]) & (F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000)))
+        near = near | ((F.col("lang") == r["of"]) & (F.pmod("place", F.lit(1_000_000)) < max(1, int(share * 1_000_000))))
     rows = [x for r in sizes for x in ranked.filter((F.col("lang") == r["of"]) & near).orderBy("place").limit(most).collect()]
     if not rows:
         return None

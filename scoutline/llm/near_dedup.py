@@ -73,10 +73,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The full shingle sets of the documents in ``nodes``."""
-    wanted = nodes.select(F.col("node").alias("wanted"))
+    name = free_name(docs, "wanted")
+    wanted = nodes.select(F.col("node").alias(name))
     if wanted.count() <= MAX_BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    hashed = _hashed_words(docs.join(wanted, docs[id_col] == F.col("wanted"), "left_semi"), id_col, text_col)
+    hashed = _hashed_words(docs.join(wanted, docs[id_col] == F.col(name), "left_semi"), id_col, text_col)
     kind = hashed.schema["doc_id"].dataType.simpleString()
     return written(hashed.mapInArrow(_sets, f"node {kind}, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
 

@@ -27,8 +27,8 @@ RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
-#: Most keys that one level may hold, which bounds its size in the plan.
-MAX_LEVEL_KEYS = 1_000_000
+#: Listed keys for one cascade, about; longer lists are split by hash into several.
+CASCADE_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,6 @@ def _positions(key: Column, bits: int, hashes: int, seed: int) -> list[Column]:
 
 def build_level(keys: DataFrame, n_keys: int, rate: float, seed: int) -> Level:
     """A Bloom filter of the ``key`` column with the false-positive ``rate``."""
-    if n_keys > MAX_LEVEL_KEYS:
-        raise ValueError(f"a filter level would hold {n_keys} keys; the most is {MAX_LEVEL_KEYS}")
     bits = max(64, -(-math.ceil(n_keys * -math.log(rate) / math.log(2) ** 2) // 64) * 64)
     hashes = max(1, round(bits / n_keys * math.log(2))) if n_keys else 1
     hashes = min(hashes, max(1, math.ceil(-math.log2(rate))))
@@ -98,6 +96,25 @@ def is_listed(key: Column, levels: list[Level]) -> Column:
     return out
 
 
+def _group(key: Column, groups: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(groups))
+
+
+def build_cascades(listed: DataFrame, universe: DataFrame) -> list[list[Level]]:
+    """Cascades that together decide membership in ``listed``, each for the keys of one hash group."""
+    groups = 1 + listed.count() // CASCADE_KEYS
+    mine = lambda keys, g: keys.filter(_group(F.col("key"), groups) == g) if groups > 1 else keys
+    return [build_cascade(mine(listed, g), mine(universe, g)) for g in range(groups)]
+
+
+def is_in_lists(key: Column, cascades: list[list[Level]]) -> Column:
+    """True if ``key`` was listed when ``cascades`` were built, for keys of their universe."""
+    out = is_listed(key, cascades[0])
+    for g, levels in enumerate(cascades[1:], 1):
+        out = F.when(_group(key, len(cascades)) == g, is_listed(key, levels)).otherwise(out)
+    return out
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of an address; both '' for NULL or without '://'."""
     host = lower_ascii(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", 1))
@@ -141,9 +158,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, defa
     cascades = {}
     for verdict in ("block", "allow"):
         keys = [(h + p,) for h, p, v in rules if v == verdict]
-        cascades[verdict] = build_cascade(spark.createDataFrame(keys, "key string").distinct(), universe)
-    blocked = lambda key: is_listed(key, cascades["block"])
-    allowed = lambda key: is_listed(key, cascades["allow"])
+        cascades[verdict] = build_cascades(spark.createDataFrame(keys, "key string").distinct(), universe)
+    blocked = lambda key: is_in_lists(key, cascades["block"])
+    allowed = lambda key: is_in_lists(key, cascades["allow"])
     rule = F.get(F.filter("candidates", lambda k: blocked(k) | allowed(k)), F.lit(0))
     return parts.withColumn("rule", rule).select(
         "page_id", "host", "path", "rule",
