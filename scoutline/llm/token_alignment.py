@@ -11,13 +11,14 @@ files that tasks map into memory.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,7 +27,9 @@ from tokenizers import Tokenizer
 from scoutline.llm.common import read
 from scoutline.llm.minimal_hash import MinimalHash, mixed
 from scoutline.llm.shared_files import map_arrays, save_arrays
-from scoutline.llm.vocabulary import byte_level_tokens, piece_tokens, shared_file, tokenizer_file
+from scoutline.llm.vocabulary import (
+    byte_letters, byte_level_tokens, disputed_characters, piece_tokens, shared_file, tokenizer_file,
+)
 from scoutline.sources.storage import new_folder, written
 
 #: Distinct pairs in a shard, counted rows that one task adds up, and vectors added in one round.
@@ -35,6 +38,12 @@ SHARD_PAIRS, PART_ROWS, FAN_IN = 1_000_000, 4_000_000, 8
 PART_BYTES, PART_TOKENS, PART_PAIRS = 4_000_000, 1_000_000, 2_000_000
 
 
+#: The words that byte-level vocabularies split texts into; merges stay inside a word.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words whose tokens a task remembers, and the longest word it remembers.
+REMEMBERED, LONGEST = 500_000, 64
+
+
 def spans(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Slices of consecutive rows whose sizes add up to ``most`` or less; a larger row stands alone."""
     ends, a = np.cumsum(sizes), 0
@@ -59,32 +68,64 @@ def among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return others[np.searchsorted(others, values)] == values if len(values) else np.zeros(0, bool)
 
 
+class WordIds(dict):
+    """The packed token ids of each word, merged once and remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, kind: str):
+        super().__init__()
+        self._merge, self._letters, self._kind = tokenizer.model.tokenize, byte_letters(), kind
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array([t.id for t in self._merge("".join([self._letters[b] for b in word.encode()]))], self._kind).tobytes()
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+def byte_level_encoder(file: bytes, disputed: str):
+    """A function that gives the packed ids of a text as the library encodes it, and the bytes of every token."""
+    tokenizer = Tokenizer.from_str(file.decode())
+    tokenizer.encode_special_tokens = True
+    known = byte_level_tokens(tokenizer)
+    kind = id_type(len(known))
+    words, doubtful = regex.compile(BYTE_LEVEL_WORDS), regex.compile(f"[{disputed}]" if disputed else r"(?!)")
+    ids = WordIds(tokenizer, kind).__getitem__
+
+    def encode(text: str) -> bytes:
+        if not text.isascii() and doubtful.search(text):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
+        return b"".join(map(ids, words.findall(text)))
+
+    return encode, known, kind
+
+
 def encoded(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text, led by a space, in both vocabularies.
 
     Returns ``doc_id, a, b`` with ids packed as ``id_type`` says. A text that is NULL or
     empty, or that a vocabulary does not give back byte by byte, has no tokens.
     """
-    spark = docs.sparkSession
+    spark, disputed = docs.sparkSession, disputed_characters()
     files = shared_file(spark, byte_file), shared_file(spark, piece_file)
+    if json.loads(files[0].value)["normalizer"] or not json.loads(files[0].value)["pre_tokenizer"].get("use_regex"):
+        raise ValueError("the first vocabulary does not merge the bytes of whole texts word by word")
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        first, second = Tokenizer.from_str(files[0].value.decode()), SentencePieceProcessor(model_proto=files[1].value)
-        first.encode_special_tokens = True
-        known_a, known_b = byte_level_tokens(first), piece_tokens(second)
-        bytes_a, bytes_b, kind_a, kind_b = known_a.__getitem__, known_b.__getitem__, id_type(len(known_a)), id_type(len(known_b))
+        first, known_a, kind_a = byte_level_encoder(files[0].value, disputed)
+        second = SentencePieceProcessor(model_proto=files[1].value)
+        known_b = piece_tokens(second)
+        bytes_a, bytes_b, kind_b = known_a.__getitem__, known_b.__getitem__, id_type(len(known_b))
         for batch in batches:
             column = batch.column("text")
             for rows in spans(np.array([len(t.as_py()) for t in column], np.int64), PART_BYTES):
                 texts, a, b = column[rows].to_pylist(), [], []
-                for text, x, y in zip(
-                    texts, first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False), second.encode(texts, num_threads=1)
-                ):
-                    whole, x = b" " + text.encode(), x.ids
-                    same = text and b"".join(map(bytes_a, x)) == whole == b"".join(map(bytes_b, y))
-                    a.append(np.array(x if same else [], kind_a).tobytes())
+                for text, y in zip(texts, second.encode(texts, num_threads=1)):
+                    whole, x = b" " + text.encode(), first(" " + text)
+                    same = text and b"".join(map(bytes_b, y)) == whole == b"".join(map(bytes_a, np.frombuffer(x, kind_a).tolist()))
+                    a.append(x if same else b"")
                     b.append(np.array(y if same else [], kind_b).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[rows], pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["doc_id", "a", "b"]

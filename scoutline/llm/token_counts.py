@@ -9,20 +9,18 @@ them count as one, and only the rest are merged.
 
 from __future__ import annotations
 
-import itertools
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from scoutline.llm.common import read
-from scoutline.llm.vocabulary import byte_letters, shared_file, tokenizer_file
+from scoutline.llm.vocabulary import byte_letters, disputed_characters, shared_file, tokenizer_file
 
 #: Tokens above which a document does not fit a context window.
 LIMIT = 2048
@@ -44,22 +42,6 @@ def whole_words(tokenizer: Tokenizer, word_end: str) -> list[str]:
     return sorted(found)
 
 
-@cache
-def disputed_characters() -> str:
-    """Characters that the two regular-expression libraries class differently, as a character class.
-
-    They follow different versions of Unicode, so one may know a letter that the other does not.
-    """
-    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, 0x110000))))
-    disputed = set()
-    for kind in (r"\p{L}", r"\p{N}", r"\s"):
-        theirs = normalizers.Replace(Regex(f"[^{kind}]+"), "").normalize_str(every)
-        disputed |= set(theirs) ^ set(regex.findall(kind, every))
-    runs = itertools.groupby(enumerate(sorted(map(ord, disputed))), lambda p: p[1] - p[0])
-    spans = [[c for _, c in run] for _, run in runs]
-    return "".join(f"\\U{s[0]:08x}-\\U{s[-1]:08x}" for s in spans)
-
-
 class WordSizes(dict):
     """Tokens in each word: known for whole words, merged and remembered for others."""
 
