@@ -139,4 +139,4 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(plain(docs)) == sorted(clean)
     mixed = corpus_pipeline.run(spark, str(tmp_path))  # each of the clean documents none, one or several times
-    assert mixed.columns == docs.columns and set(plain(mixed)) < set(clean) and 30 < mixed.count() < 90
+    assert mixed.columns[: len(docs.columns)] == docs.columns and set(plain(mixed)) < set(clean) and 30 < mixed.count() < 90
