@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules, text
 from ..functions.numbers import as_date
+from ..sources import storage
 from ..sources.tables import RAW_NEWS_COLUMNS, read_table
 
 #: The day of an empty table.
@@ -110,6 +111,11 @@ def score_opportunities(silver: DataFrame) -> DataFrame:
     )
 
 
+def written_scores(scored: DataFrame) -> DataFrame:
+    """Scored articles written once to the shared folder, without their long texts."""
+    return storage.written(scored.drop("description", "content"), "scored-articles")
+
+
 def load_news(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base, "raw_news_articles")

@@ -27,6 +27,7 @@ from .articles import (
     score_opportunities,
     silver_articles,
     use_utc,
+    written_scores,
 )
 
 
@@ -77,6 +78,12 @@ class NewsTables:
         return marts.gold_category_analysis(self.silver)
 
 
+    def scored_once(self) -> NewsTables:
+        """These layers over scores that are written once, for results that read them several times."""
+        self.scored = written_scores(self.scored)
+        return self
+
+
 class StoredTables(NewsTables):
     """The news layers as written by the refresh jobs under ``warehouse``.
 
@@ -392,7 +399,7 @@ def company_cards(spark, base, as_of=None, prefix: str = rules.CAREERS_SEARCH_PR
 
 
 def digest_summary(spark, base, as_of=None):
-    t = NewsTables(spark, base, as_of)
+    t = NewsTables(spark, base, as_of).scored_once()
     return digest.digest_summary(
         digest.digest_opportunities(t.opportunities, t.as_of), digest.digest_companies(t.company_leads, t.as_of)
     )
@@ -411,7 +418,7 @@ def silver_quality_summary(spark, base, as_of=None):
 
 
 def detection_summary(spark, base, as_of=None):
-    t = NewsTables(spark, base, as_of)
+    t = NewsTables(spark, base, as_of).scored_once()
     return reports.detection_summary(t.scored, t.opportunities, t.company_leads)
 
 

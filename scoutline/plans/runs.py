@@ -34,7 +34,7 @@ from ..sources.tables import (
     read_table,
 )
 from . import dashboards, deals, digest, incremental, jobs, leads, marts, reports
-from .articles import EPOCH, resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc
+from .articles import EPOCH, resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc, written_scores
 from .ingest import run_summary
 from .queries import StoredTables
 
@@ -276,7 +276,7 @@ def news_marts_refresh(spark: SparkSession, base: str, warehouse: str | None = N
 
 def write_detection(scored: DataFrame, warehouse: str) -> DataFrame:
     """Replace the opportunity and company-lead tables; return the one-row detection summary."""
-    spark = scored.sparkSession
+    spark, scored = scored.sparkSession, written_scores(scored)
     overwrite_snapshot(leads.gold_cto_opportunities(scored), f"{warehouse}/gold_cto_opportunities")
     overwrite_snapshot(leads.gold_company_leads(scored), f"{warehouse}/gold_company_leads")
     labels = scored.select(F.explode("opportunity_signals").alias("label")).groupBy("label").count()
@@ -317,7 +317,7 @@ def daily_digest_run(spark: SparkSession, base: str, warehouse: str | None = Non
     wh = warehouse or storage.new_folder(spark, "digest")
     raw = read_table(spark, base, "raw_news_articles")
     day = resolve_as_of(raw, as_of)
-    scored = score_opportunities(silver_articles(raw, day))
+    scored = written_scores(score_opportunities(silver_articles(raw, day)))
     return write_digest(leads.gold_cto_opportunities(scored), leads.gold_company_leads(scored), day, wh, prefix)
 
 
