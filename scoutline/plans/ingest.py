@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import as_date
 from ..sources import feeds, job_pages
 from ..sources.tables import read_table
 from .articles import use_utc
@@ -115,3 +118,37 @@ def lenient_feed_parse(spark, base):
     """Bronze articles of live feeds with malformed entries repaired instead of rejected."""
     payloads, registry = _inputs(spark, base)
     return feeds.lenient_articles(payloads, registry)
+
+
+def silent_days(payloads: DataFrame, registry: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Unbroken runs of days on which a live feed delivered no article.
+
+    A day without a fetch, with empty payloads and with malformed entries alone all count. The
+    days run from the first fetch of any feed to ``as_of``, by default the day of the last one.
+    """
+    day = F.to_date("fetched_at")
+    first, last = payloads.agg(F.min(day), F.max(day)).first()
+    last = as_of or last
+    payloads = payloads.filter(day <= F.lit(last).cast("date"))
+    delivered = feeds.bronze_articles(payloads, registry).select("payload_id", F.lit(True).alias("delivered")).distinct()
+    fetched = payloads.select("payload_id", F.col("feed_url").alias("url"), day.alias("day")).join(delivered, "payload_id", "left")
+    per_day = fetched.groupBy("url", "day").agg(F.count(F.lit(1)).alias("fetches"), F.max("delivered").alias("delivered"))
+    calendar = feeds.active_feeds(registry).select(
+        "feed_pos", F.col("name").alias("source"), "url",
+        F.explode(F.sequence(F.lit(first).cast("date"), F.greatest(F.lit(first), F.lit(last)).cast("date"))).alias("day"),
+    ).filter(F.col("day") <= F.lit(last).cast("date"))
+    silent = calendar.join(per_day, ["url", "day"], "left").filter("delivered IS NULL")
+    # Days in a row lie as far from a fixed date as their places in the list do.
+    place = F.row_number().over(Window.partitionBy("feed_pos").orderBy("day"))
+    runs = silent.withColumn("run", F.date_sub("day", place)).groupBy("feed_pos", "source", "url", "run").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.coalesce(F.sum("fetches"), F.lit(0)).alias("fetches"),
+    )
+    return runs.select(
+        "feed_pos", "source", "url", F.col("first").cast("string").alias("first_day"), F.col("last").cast("string").alias("last_day"),
+        "days", "fetches", (F.col("last") == F.lit(last).cast("date")).alias("is_ongoing"),
+    )
+
+
+def feed_outages(spark, base, as_of=None):
+    return silent_days(*_inputs(spark, base), as_date(as_of) if as_of else None)

@@ -17,7 +17,7 @@ from ..functions import rules
 from ..operators.select import top_k
 from ..sources import storage
 from ..sources.tables import RAW_NEWS_COLUMNS, read_table
-from . import dashboards, deals, digest, jobs, leads, marts, reports
+from . import companies, dashboards, deals, digest, jobs, leads, marts, matching, reports
 from .articles import (
     EPOCH,
     as_of_of,
@@ -521,6 +521,23 @@ def investor_activity(spark, base):
     return deals.investor_activity(load_news(spark, base))
 
 
+def company_groups(spark, base):
+    return companies.company_groups(companies.acquisition_deals(load_news(spark, base)))
+
+
+def company_timeline(spark, base, gap: int = 3):
+    return companies.company_timeline(load_news(spark, base), gap)
+
+
+def signal_backtest(spark, base, window: int = 30):
+    scored = score_opportunities(silver_articles(load_news(spark, base), EPOCH))
+    return companies.signal_backtest(scored, read_table(spark, base, "raw_job_postings"), window)
+
+
+def profile_job_matches(spark, base, profile: str = matching.PROFILE):
+    return matching.profile_matches(JobTables(spark, base, EPOCH.isoformat()).raw, profile)
+
+
 def new_job_alerts(spark, base, as_of=None):
     raw = JobTables(spark, base, EPOCH.isoformat()).raw
     day = resolve_as_of(raw, as_of)

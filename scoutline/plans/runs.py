@@ -33,7 +33,7 @@ from ..sources.tables import (
     overwrite_snapshot,
     read_table,
 )
-from . import dashboards, deals, digest, incremental, jobs, leads, marts, reports
+from . import companies, dashboards, deals, digest, incremental, jobs, leads, marts, reports
 from .articles import EPOCH, resolve_as_of, resolve_run_time, score_opportunities, silver_articles, use_utc, written_scores
 from .ingest import run_summary
 from .queries import StoredTables
@@ -274,6 +274,50 @@ def news_marts_refresh(spark: SparkSession, base: str, warehouse: str | None = N
     return write_marts(stored, wh, run_ts)
 
 
+def mart_checks(raw: DataFrame, warehouse: str) -> list[tuple[str, int, int, bool]]:
+    """For silver articles and each news mart in ``warehouse``: its name, the expected and the actual count, and if they agree."""
+    spark = raw.sparkSession
+    stored = lambda name: spark.read.parquet(f"{warehouse}/{name}")
+    total = lambda df, value: df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint")).first()[0]
+    silver, articles = stored("silver_articles"), raw.count()
+    named = silver.select(F.explode("mentioned_companies").alias("company"), "region").groupBy("company", "region").count()
+    counts = [
+        ("silver_articles", articles, silver.count()),
+        ("gold_daily_activity", articles, total(stored("gold_daily_activity"), "total_articles")),
+        ("gold_regional_trends", articles, total(stored("gold_regional_trends"), "total_articles")),
+        ("gold_funding_tracker", silver.filter("has_funding").count(), stored("gold_funding_tracker").count()),
+        ("gold_category_analysis", total(silver, F.size("article_categories")), total(stored("gold_category_analysis"), "article_count")),
+        ("gold_company_mentions", named.filter("count >= 2").count(), stored("gold_company_mentions").count()),
+    ]
+    return [(name, expected, actual, expected == actual) for name, expected, actual in counts]
+
+
+def verified_refresh(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None, run_time=None):
+    """Rebuild silver articles and the five marts aside, and publish them only if their counts agree.
+
+    Until every check has passed the stored tables are not touched; a failed check ends the run
+    with an error that names it. A run that stops while publishing is simply done again.
+    """
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "verified-marts")
+    raw = read_table(spark, base, NEWS)
+    day = resolve_as_of(raw, as_of)
+    aside = storage.new_folder(spark, "unverified", f"{wh}/_staging")
+    news_marts_refresh(spark, base, aside, day, run_time)
+    checks = mart_checks(raw, aside)
+    failed = [f"{name} (expected {expected}, found {actual})" for name, expected, actual, passed in checks if not passed]
+    if failed:
+        raise RuntimeError(f"the stored tables stay as they were; checks failed: {', '.join(failed)}")
+    silver = StoredTables(spark, aside, day).silver
+    overwrite_partitioned(silver, f"{wh}/silver_articles", NEWS_PARTITIONS)
+    if storage.exists(spark, f"{wh}/_partials/activity"):
+        incremental.store_days(silver, wh, resolve_run_time(day, run_time), whole=True)
+    for name in marts.MART_BUILDERS:
+        overwrite_snapshot(spark.read.parquet(f"{aside}/{name}"), f"{wh}/{name}")
+    storage.remove_own_folder(spark, aside)
+    return spark.createDataFrame(checks, "table_name string, expected_count bigint, actual_count bigint, passed boolean")
+
+
 def write_detection(scored: DataFrame, warehouse: str) -> DataFrame:
     """Replace the opportunity and company-lead tables; return the one-row detection summary."""
     spark, scored = scored.sparkSession, written_scores(scored)
@@ -330,6 +374,15 @@ def vc_pe_deals_run(spark: SparkSession, base: str, warehouse: str | None = None
     return _read_back(spark, f"{wh}/vc_pe_deals", found)
 
 
+def acquisition_deals_run(spark: SparkSession, base: str, warehouse: str | None = None):
+    """Replace the acquisitions table: one row per buyer and target."""
+    use_utc(spark)
+    wh = warehouse or storage.new_folder(spark, "acquisitions")
+    found = companies.acquisition_deals(read_table(spark, base, NEWS))
+    overwrite_snapshot(found, f"{wh}/acquisition_deals")
+    return _read_back(spark, f"{wh}/acquisition_deals", found)
+
+
 def gold_job_opportunities_run(spark: SparkSession, base: str, warehouse: str | None = None, as_of=None):
     """Replace the gold job table: target roles in target regions with their company's latest deal."""
     use_utc(spark)
