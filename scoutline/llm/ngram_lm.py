@@ -4,9 +4,10 @@ Spark counts words and word pairs over the whole training corpus. The trie's fir
 holds the vocabulary in shards by word hash; a word's number is its place in that order. The
 second level holds, in shards by context, the numbers of the words that follow each context,
 counted from the context's own start, so that the whole level rises and Elias-Fano pointers
-lead to each context's successors. Smoothed probabilities are quantised to 16 bits. Shards
-are built by separate tasks, written to the shared folder and memory-mapped by the tasks that
-score text, so no task or driver ever holds the model in memory.
+lead to each context's successors. Smoothed probabilities are quantised to 16 bits. A context
+that is very frequent has shards of its own, split by the word that follows, so no shard grows
+with the corpus. Shards are built by separate tasks, written to the shared folder and
+memory-mapped by the tasks that score text, so no task or driver ever holds the model in memory.
 """
 
 from __future__ import annotations
@@ -89,6 +90,14 @@ class NgramModel:
     starts: np.ndarray
     total: int
     contexts_per_shard: int
+    #: Numbers and counts of the contexts with shards of their own, and the first such shard of each.
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    frequent_shards: np.ndarray
+    #: log10 of the share that these contexts keep for words never seen after them.
+    frequent_spare: np.ndarray
+    #: Which of the shards from ``frequent_shards[0]`` on hold any pair.
+    frequent_filled: np.ndarray
 
     @property
     def size(self) -> int:
@@ -122,35 +131,47 @@ class NgramModel:
             counts[mine[known]] = arrays["counts"][place[known]]
         return ids, counts
 
-    def word_counts(self, ids: np.ndarray) -> np.ndarray:
-        """Training counts of known words by number."""
-        out, shard = np.zeros(len(ids), np.int64), np.searchsorted(self.starts, ids, side="right") - 1
-        for s in np.unique(shard):
-            mine = shard == s
-            out[mine] = self._shard(f"words-{s}")[1]["counts"][ids[mine] - self.starts[s]]
-        return out
+    def places(self, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The second-level shard of each pair of known words, and the number that orders it there."""
+        shard = contexts // self.contexts_per_shard
+        key = (contexts - shard * self.contexts_per_shard) * self.size + ids
+        if len(self.frequent):
+            i = np.minimum(np.searchsorted(self.frequent, contexts), len(self.frequent) - 1)
+            own = np.flatnonzero(self.frequent[i] == contexts)
+            i = i[own]
+            parts = self.frequent_shards[i + 1] - self.frequent_shards[i]
+            shard[own] = self.frequent_shards[i] + ids[own] // -(-self.size // parts)
+            key[own] = ids[own]
+        return shard, key
+
+    def frequent_in(self, shard: int) -> int:
+        """Which frequent context a shard belongs to, -1 for a shard of many contexts."""
+        return int(np.searchsorted(self.frequent_shards, shard, side="right")) - 1
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability of words by their counts alone, one count added to each."""
         return np.log10((counts + 1) / (self.total + self.size + 1))
 
     def pair_scores(self, before: np.ndarray, ids: np.ndarray, base: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after another, for pairs sorted by the word before.
+        """log10 probability of each word after another.
 
-        A pair that was never seen gets its context's share for new words, spread like ``base``;
-        after an unknown word only ``base`` is left.
+        A word has its discounted share of what followed its context in training, and of the share
+        that the context keeps for new words as much as ``base`` says. After an unknown word only
+        ``base`` is left.
         """
-        out = base.copy()
-        shard = np.where(before >= 0, before // self.contexts_per_shard, -1)
-        for s in np.unique(shard[shard >= 0]):
+        out, known = base.copy(), np.flatnonzero(before >= 0)
+        shard, key = self.places(before[known], np.maximum(ids[known], 0))
+        for s in np.unique(shard):
             mine = np.flatnonzero(shard == s)
+            at, own = known[mine], self.frequent_in(s)
+            if own >= 0 and not self.frequent_filled[s - self.frequent_shards[0]]:
+                out[at] += self.frequent_spare[own]
+                continue
             index, arrays = self._shard(f"pairs-{s}")
-            context = before[mine] - s * self.contexts_per_shard
-            place = index.find(np.where(ids[mine] >= 0, context * self.size + ids[mine], context * self.size))
-            place[ids[mine] < 0] = -1
-            seen = place >= 0
-            out[mine[seen]] = arrays["scores"][place[seen]] * -STEP
-            out[mine[~seen]] += arrays["backoff"][context[~seen]] * -STEP
+            out[at] += self.frequent_spare[own] if own >= 0 else arrays["backoff"][key[mine] // self.size] * -STEP
+            place = index.find(key[mine])
+            seen = (place >= 0) & (ids[at] >= 0)
+            out[at[seen]] = np.log10(10 ** (arrays["shares"][place[seen]] * -STEP) + 10 ** out[at[seen]])
         return out
 
 
@@ -160,13 +181,17 @@ def split_hash(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (u >> np.uint64(64 - bits)).astype(np.int64), ((u << np.uint64(bits)) >> np.uint64(1)).astype(np.int64)
 
 
-def _word_level(folder: str, bits: int):
+def _word_level(folder: str, bits: int, most: int):
     def build(table: pa.Table) -> pa.Table:
         shard, rest = split_hash(table.column("word").to_numpy(), bits)
         order = np.argsort(rest)
         counts = table.column("n").to_numpy()[order]
         save_arrays(folder, f"words-{shard[0]}", EliasFano.encode(rest[order], 1 << 63) | {"counts": counts})
-        return pa.table({"shard": [int(shard[0])], "size": [len(order)], "total": [int(counts.sum())]})
+        frequent = np.flatnonzero(counts > most)
+        return pa.table({
+            "shard": [int(shard[0])], "size": [len(order)], "total": [int(counts.sum())],
+            "frequent": pa.array([frequent.tolist()], pa.list_(pa.int64())), "counts": pa.array([counts[frequent].tolist()], pa.list_(pa.int64())),
+        })
 
     return build
 
@@ -180,22 +205,19 @@ def _pair_level(model: NgramModel):
         last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
         keys, counts = keys[last], np.diff(sums[last], prepend=0)
         shard = table.column("shard")[0].as_py()
-        first = shard * model.contexts_per_shard
-        context, word = (keys >> 32) - first, keys & 0xFFFFFFFF
-        size = min(model.contexts_per_shard, model.size - first)
-        # Discounts by count from how often counts 1 to 4 occur; a shard is a random part of all contexts.
+        own, context = model.frequent_in(shard), keys // model.size
+        size = 1 if own >= 0 else min(model.contexts_per_shard, model.size - shard * model.contexts_per_shard)
+        # Discounts by count from how often counts 1 to 4 occur; a shard is a random part of all pairs, or of a context's.
         of = np.bincount(np.minimum(counts, 5), minlength=6).astype(float)
         y = of[1] / max(1.0, of[1] + 2 * of[2])
         discount = np.array([0.0] + [np.clip(i - (i + 1) * y * of[i + 1] / max(1.0, of[i]), 0.05 * i, 0.999 * i) for i in (1, 2, 3)])
         taken = discount[np.minimum(counts, 3)]
-        total = np.bincount(context, counts, size)
-        spare = np.maximum(np.bincount(context, taken, size), 1e-30) / np.maximum(total, 1)
-        base = 10 ** model.base(model.word_counts(word))
-        p = (counts - taken) / total[context] + spare[context] * base
-        save_arrays(model.folder, f"pairs-{shard}", EliasFano.encode(context * model.size + word, size * model.size) | {
-            "scores": _codes(np.log10(p)), "backoff": _codes(np.log10(spare)),
+        total = model.frequent_counts[own : own + 1] if own >= 0 else np.maximum(np.bincount(context, counts, size), 1)
+        spare = np.maximum(np.bincount(context, taken, size), 1e-30) / total
+        save_arrays(model.folder, f"pairs-{shard}", EliasFano.encode(keys, size * model.size) | {
+            "shares": _codes(np.log10((counts - taken) / total[context])), "backoff": _codes(np.log10(spare)),
         })
-        return pa.table({"shard": [shard], "pairs": [len(keys)]})
+        return pa.table({"shard": [shard], "context": [own], "spare": [float(spare[0])]})
 
     return build
 
@@ -205,9 +227,17 @@ def _count_pairs(model: NgramModel):
         for batch in batches:
             for _, hashes, lengths in _parts(batch):
                 found, back = np.unique(hashes, return_inverse=True)
-                ids = model.word_ids(found)[0][back]
-                keys, counts = np.unique((_previous(ids, lengths) << 32) | ids, return_counts=True)
-                shard = (keys >> 32) // model.contexts_per_shard
+                ids = model.word_ids(found)[0]
+                order = np.argsort(ids)
+                rank = np.empty(len(ids), np.int64)
+                rank[order] = np.arange(len(ids))
+                back = rank[back]
+                # Pairs of places among the part's own words fit one number, however large the vocabulary.
+                pairs, counts = np.unique(_previous(back, lengths) * len(ids) + back, return_counts=True)
+                ids = ids[order]
+                shard, keys = model.places(ids[pairs // len(ids)], ids[pairs % len(ids)])
+                order = np.argsort(shard, kind="stable")
+                shard, keys, counts = shard[order], keys[order], counts[order]
                 cuts = np.flatnonzero(np.diff(shard, prepend=-1))
                 ends = np.append(cuts[1:], len(keys))
                 steps = np.diff(keys, prepend=0)  # sorted pairs differ by little
@@ -220,9 +250,12 @@ def _count_pairs(model: NgramModel):
     return count
 
 
-def train(docs: DataFrame) -> NgramModel:
+def train(docs: DataFrame, shard_pairs: int = SHARD_PAIRS) -> NgramModel:
     """Count the whole training fold of ``docs`` and write the trie; see the module's notes.
 
+    A shard of the second level gets about ``shard_pairs`` counted pairs. A word that occurs more
+    than a quarter as often has shards of its own.
+
     Texts that are NULL or empty hold one end and no words.
     """
     spark = docs.sparkSession
@@ -231,17 +264,27 @@ def train(docs: DataFrame) -> NgramModel:
     folder = new_folder(spark, "ngram-trie")
     bits = max(1, (vocabulary.count() // SHARD_WORDS).bit_length())
     shards = vocabulary.groupBy(F.shiftrightunsigned("word", 64 - bits).alias("of")).applyInArrow(
-        _word_level(folder, bits), "shard bigint, size bigint, total bigint"
-    ).collect()  # one row per shard
+        _word_level(folder, bits, shard_pairs // 4), "shard bigint, size bigint, total bigint, frequent array<bigint>, counts array<bigint>"
+    ).collect()  # one row per shard, and in all at most four frequent words for each shard of pairs
+    shards.sort(key=lambda r: r["shard"])
     sizes = np.zeros(1 << bits, np.int64)
     for r in shards:
         sizes[r["shard"]] = r["size"]
     starts, total = np.concatenate([[0], np.cumsum(sizes)]), sum(r["total"] for r in shards)
-    if starts[-1] >= 1 << 32:
-        raise ValueError("the trie numbers words with 32 bits")
-    model = NgramModel(folder, bits, starts, total, max(1, -(-int(starts[-1]) // (1 + total // SHARD_PAIRS))))
+    per_shard = max(1, -(-int(starts[-1]) // (1 + total // shard_pairs)))
+    frequent = np.array([starts[r["shard"]] + i for r in shards for i in r["frequent"]], np.int64)
+    counts = np.array([n for r in shards for n in r["counts"]], np.int64)
+    own_shards = -(-int(starts[-1]) // per_shard) + np.concatenate([[0], np.cumsum(-(-counts // shard_pairs))])
+    model = NgramModel(folder, bits, starts, total, per_shard, frequent, counts, own_shards, np.zeros(len(frequent)),
+                       np.zeros(own_shards[-1] - own_shards[0], bool))
     pairs = hashed.mapInArrow(_count_pairs(model), "shard bigint, steps binary, counts binary")
-    pairs.groupBy("shard").applyInArrow(_pair_level(model), "shard bigint, pairs bigint").agg(F.sum("pairs")).collect()
+    built = pairs.groupBy("shard").applyInArrow(_pair_level(model), "shard bigint, context bigint, spare double")
+    written_shards = built.collect()  # one row per shard
+    for r in written_shards:
+        if r["context"] >= 0:
+            model.frequent_filled[r["shard"] - own_shards[0]] = True
+            model.frequent_spare[r["context"]] += r["spare"]
+    model.frequent_spare = np.log10(model.frequent_spare)
     return model
 
 
@@ -261,9 +304,9 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
                 ids, counts = model.word_ids(found)
                 base = model.base(counts)
                 before = _previous(back, lengths)
-                pairs, place = np.unique(ids[before] * (1 << 32) + back, return_inverse=True)
-                word = pairs & 0xFFFFFFFF
-                scores = model.pair_scores(pairs >> 32, ids[word], base[word])
+                pairs, place = np.unique(before * len(found) + back, return_inverse=True)
+                word = pairs % len(found)
+                scores = model.pair_scores(ids[pairs // len(found)], ids[word], base[word])
                 starts = np.cumsum(lengths) - lengths
                 add = lambda x: np.add.reduceat(x, starts)
                 yield pa.RecordBatch.from_arrays([

@@ -9,6 +9,9 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pytest
+
 import corpus_pipeline
 from scoutline.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, ngram_lm, toxicity, url_filter, warc
 from scoutline.llm.common import read
@@ -140,3 +143,18 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, tmp_path):
     assert sorted(plain(docs)) == sorted(clean)
     mixed = corpus_pipeline.run(spark, str(tmp_path))  # each of the clean documents none, one or several times
     assert mixed.columns[: len(docs.columns)] == docs.columns and set(plain(mixed)) < set(clean) and 30 < mixed.count() < 90
+
+
+def test_chances_after_any_word_add_up_to_one(spark):
+    """Also after words so frequent that their successors are split over several shards."""
+    rng = random.Random(5)
+    texts = [" ".join(["the", rng.choice("abcdefghijkl") + str(rng.randrange(9))] * rng.randrange(1, 30)) for _ in range(90)]
+    texts += ["always same " * 500, "", None]
+    docs = documents(spark, texts)
+    for shard_pairs, split in ((4_000_000, False), (300, True)):
+        model = ngram_lm.train(docs, shard_pairs)
+        assert (len(model.frequent) > 0) == split and (len(model.frequent_filled) > len(model.frequent)) == split
+        every = np.append(np.arange(model.size), -1)  # all known words and one unknown
+        base = model.base(np.append(np.concatenate([model._shard(f"words-{s}")[1]["counts"] for s in np.flatnonzero(np.diff(model.starts))]), 0))
+        for context in range(model.size):
+            assert sum(10 ** model.pair_scores(np.full(len(every), context), every, base)) == pytest.approx(1, abs=2e-3)
