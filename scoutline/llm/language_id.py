@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.llm import language_crf
@@ -28,8 +28,9 @@ def train(docs: DataFrame, most: int = MAX_DOCS_PER_LANGUAGE) -> language_crf.La
     near = F.lit(False)
     for r in sizes:
         share = min(1.0, 3 * most / r["count"] + 30 / r["count"])
-        near = near | ((F.col("lang") == r["of"]) & (F.pmod("place", F.lit(1_000_000)) < max(1, int(share * 1_000_000))))
-    rows = [x for r in sizes for x in ranked.filter((F.col("lang") == r["of"]) & near).orderBy("place").limit(most).collect()]
+        near = near | ((F.col("lang") == r["of"]) & (F.pmod("place", F.lit(1 << 62)) < int(share * (1 << 62))))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    rows = ranked.filter(near).withColumn("rank", first).filter(F.col("rank") <= most).orderBy("lang", "rank").collect()
     if not rows:
         return None
     return language_crf.fit([r["text"] for r in rows], [r["lang"] for r in rows])
