@@ -70,3 +70,16 @@ def since(text: Column, day: str | dt.date) -> Column:
 def leading_date(text: Column) -> Column:
     """Date of the first 10 characters of ISO date-time text; NULL when absent or invalid."""
     return F.try_to_timestamp(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+
+
+def time_number(text: Column) -> Column:
+    """The digits of a ``yyyy-MM-ddTHH:mm:ss`` text as one number, which orders as the text does.
+
+    Spark aggregates numbers by hashing, but sorts all rows first for the maximum of a text.
+    """
+    return F.translate(text, "-T:", "").try_cast("bigint")
+
+
+def time_text(number: Column) -> Column:
+    """The text that ``time_number`` read."""
+    return F.regexp_replace(number.cast("string"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6")

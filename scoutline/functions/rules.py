@@ -98,6 +98,9 @@ ROUND_PATTERNS: list[tuple[str, str | None]] = [
     (r"(acquisition|acquired)", None),
 ]
 
+# Every label that the round patterns give, in alphabetical order.
+ROUND_LABELS = ["A", "ACQUIRED", "ACQUISITION", "B", "C", "D", "E", "F", "IPO", "PRE-SEED", "SEED"]
+
 # Funding amount patterns on lower-cased text; the first that matches decides: group 1 times the unit.
 # (?U) makes white space and word boundaries Unicode-aware.
 AMOUNT_PATTERNS: list[tuple[str, float]] = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import rules, text
 from ..functions.numbers import days_before, leading_date, one_decimal_text
 from ..operators.select import top_k
-from .leads import opportunity_order
+from .leads import opportunity_order, spell_signals
 
 DIGEST_OPPORTUNITY_COLUMNS = [
     "rank", "article_id", "title", "source", "region", "opportunity_score", "opportunity_signals", "funding_round",
@@ -46,7 +46,7 @@ def digest_companies(leads: DataFrame, as_of: dt.date, days: int = 1, min_signal
         (leading_date(F.col("last_mentioned")) >= F.lit(days_before(as_of, days)).cast("date"))
         & (F.col("total_signals") >= min_signals)
     )
-    return top_k(recent, company_order(), k).select("rank", *LEAD_COLUMNS)
+    return spell_signals(top_k(recent, company_order(), k)).select("rank", *LEAD_COLUMNS)
 
 
 def funding_text(round_col: F.Column, amount: F.Column) -> F.Column:

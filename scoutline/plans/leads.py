@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules, text
-from ..functions.numbers import days_before, leading_date, round_half_up, since
+from ..functions.numbers import days_before, leading_date, round_half_up, since, time_number, time_text
 from ..operators.select import sorted_rows, top_k, top_n_per_group
 
 OPPORTUNITY_COLUMNS = [
@@ -42,39 +42,55 @@ def gold_cto_opportunities(scored: DataFrame, min_signals: int = 2, min_score: i
     ).select(*OPPORTUNITY_COLUMNS)
 
 
-def gold_company_leads(scored: DataFrame) -> DataFrame:
-    """Per company and region: signal counts over all scored articles; at least one signal."""
+def company_signal_counts(scored: DataFrame) -> DataFrame:
+    """Per company and region: signal counts over all scored articles; at least one signal.
+
+    Every aggregate is a number, so Spark hashes the mentions instead of sorting them: rounds
+    count by their alphabetical place, publication times (``yyyy-MM-ddTHH:mm:ss``) by their digits.
+    ``spell_signals`` adds the list of signals, best after the rows to return are chosen.
+    """
+    rounds = F.array(*[F.lit(r) for r in rules.ROUND_LABELS])
     mentions = scored.select(
         F.explode("mentioned_companies").alias("company"),
-        "region", "has_fresh_funding", "has_expansion", "has_leadership_change", "funding_round",
-        "funding_amount_usd", "published_date", "opportunity_signals",
+        "region", "has_fresh_funding", "has_expansion", "has_leadership_change", "funding_amount_usd", "opportunity_signals",
+        F.nullif(F.array_position(rounds, F.col("funding_round")), F.lit(0)).alias("_round"),
+        time_number(F.col("published_date")).alias("_published"),
     )
-    per_signal = [
-        F.count_if(F.array_contains("opportunity_signals", label)).alias(f"_n_{label}")
-        for label in SIGNAL_LABELS_SORTED
-    ]
     agg = mentions.groupBy("company", "region").agg(
         F.count(F.lit(1)).alias("mention_count"),
         F.count_if("has_fresh_funding").alias("funding_signals"),
         F.count_if("has_expansion").alias("expansion_signals"),
         F.count_if("has_leadership_change").alias("leadership_signals"),
-        F.max("funding_round").alias("latest_funding_round"),
+        F.max("_round").alias("_round"),
         F.max("funding_amount_usd").alias("latest_funding_amount"),
-        F.max("published_date").alias("last_mentioned"),
-        *per_signal,
-    )
-    all_signals = F.flatten(
-        F.array(*[F.array_repeat(F.lit(label), F.col(f"_n_{label}").cast("int")) for label in SIGNAL_LABELS_SORTED])
+        F.max("_published").alias("_published"),
+        *[F.count_if(F.array_contains("opportunity_signals", s)).alias(f"_n_{s}") for s in SIGNAL_LABELS_SORTED],
     )
     total = F.col("funding_signals") + F.col("expansion_signals") + F.col("leadership_signals")
     return agg.select(
         "company", "region", "mention_count", "funding_signals", "expansion_signals", "leadership_signals",
-        "latest_funding_round", "latest_funding_amount", "last_mentioned",
-        all_signals.alias("all_signals"),
-        total.alias("total_signals"),
+        F.get(rounds, (F.col("_round") - 1).cast("int")).alias("latest_funding_round"), "latest_funding_amount",
+        time_text(F.col("_published")).alias("last_mentioned"), total.alias("total_signals"),
+        *[f"_n_{s}" for s in SIGNAL_LABELS_SORTED],
     ).filter(F.col("total_signals") >= 1)
 
 
+def spell_signals(leads: DataFrame) -> DataFrame:
+    """``leads`` with ``all_signals``, every signal of every mention; stored leads have it already."""
+    if "all_signals" in leads.columns:
+        return leads
+    repeated = [F.array_repeat(F.lit(s), F.col(f"_n_{s}").cast("int")) for s in SIGNAL_LABELS_SORTED]
+    return leads.withColumn("all_signals", F.flatten(F.array(*repeated)))
+
+
+def gold_company_leads(scored: DataFrame) -> DataFrame:
+    """The company leads of all scored articles, with every signal of every mention."""
+    return spell_signals(company_signal_counts(scored)).select(
+        "company", "region", "mention_count", "funding_signals", "expansion_signals", "leadership_signals",
+        "latest_funding_round", "latest_funding_amount", "last_mentioned", "all_signals", "total_signals",
+    )
+
+
 def _funding_millions(col: str = "funding_amount_usd") -> F.Column:
     return round_half_up(F.col(col) / F.lit(1e6), 2)
 
@@ -110,14 +126,13 @@ def funded_and_hiring(opps: DataFrame) -> DataFrame:
 
 
 def ranked_company_leads(leads: DataFrame, min_signals: int = 2) -> DataFrame:
-    return (
-        leads.filter(F.col("total_signals") >= min_signals)
-        .orderBy(F.col("total_signals").desc(), F.col("last_mentioned").desc_nulls_last())
-        .select(
-            "company", "region", "total_signals", "funding_signals", "expansion_signals", "leadership_signals",
-            "latest_funding_round", _funding_millions("latest_funding_amount").alias("latest_funding_millions"),
-            "last_mentioned", "all_signals",
-        )
+    ranked = leads.filter(F.col("total_signals") >= min_signals).orderBy(
+        F.col("total_signals").desc(), F.col("last_mentioned").desc_nulls_last()
+    )
+    return spell_signals(ranked).select(
+        "company", "region", "total_signals", "funding_signals", "expansion_signals", "leadership_signals",
+        "latest_funding_round", _funding_millions("latest_funding_amount").alias("latest_funding_millions"),
+        "last_mentioned", "all_signals",
     )
 
 

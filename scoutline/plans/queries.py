@@ -57,6 +57,10 @@ class NewsTables:
     def company_leads(self) -> DataFrame:
         return leads.gold_company_leads(self.scored)
 
+    @cached_property
+    def lead_counts(self) -> DataFrame:
+        return leads.company_signal_counts(self.scored)
+
     @cached_property
     def tracker(self) -> DataFrame:
         return marts.gold_funding_tracker(self.silver)
@@ -115,6 +119,10 @@ class StoredTables(NewsTables):
     def company_leads(self) -> DataFrame:
         return self._stored("gold_company_leads")
 
+    @cached_property
+    def lead_counts(self) -> DataFrame:
+        return self.company_leads
+
     @cached_property
     def tracker(self) -> DataFrame:
         return self._stored("gold_funding_tracker")
@@ -327,7 +335,7 @@ def funded_and_hiring(spark, base, as_of=None):
 
 
 def ranked_company_leads(spark, base, as_of=None):
-    return leads.ranked_company_leads(NewsTables(spark, base, as_of).company_leads)
+    return leads.ranked_company_leads(NewsTables(spark, base, as_of).lead_counts)
 
 
 def scaling_stage_companies(spark, base, as_of=None):
@@ -387,7 +395,7 @@ def digest_opportunities(spark, base, as_of=None):
 
 def digest_companies(spark, base, as_of=None):
     t = NewsTables(spark, base, as_of)
-    return digest.digest_companies(t.company_leads, t.as_of)
+    return digest.digest_companies(t.lead_counts, t.as_of)
 
 
 def opportunity_cards(spark, base, as_of=None):
@@ -401,7 +409,7 @@ def company_cards(spark, base, as_of=None, prefix: str = rules.CAREERS_SEARCH_PR
 def digest_summary(spark, base, as_of=None):
     t = NewsTables(spark, base, as_of).scored_once()
     return digest.digest_summary(
-        digest.digest_opportunities(t.opportunities, t.as_of), digest.digest_companies(t.company_leads, t.as_of)
+        digest.digest_opportunities(t.opportunities, t.as_of), digest.digest_companies(t.lead_counts, t.as_of)
     )
 
 

@@ -56,3 +56,10 @@ def test_an_empty_table_is_no_error(spark, tmp_path):
     for name in EXPECTED:
         rows = getattr(queries, name)(spark, str(tmp_path)).collect()
         assert [tuple(r) for r in rows] == ([(0, 0, 0)] if name == "detection_summary" else [])
+
+
+def test_company_leads_are_hashed_and_spelled_after_the_ranking(spark, base):
+    """No mention is sorted, and the ranking moves counters instead of lists of signals."""
+    plan = queries.ranked_company_leads(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert plan.index("all_signals") < plan.index("Sort [")
