@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +29,12 @@ def tokens(text: str | None) -> list[str]:
     return found if any(c.isalpha() for word in found for c in word) else []
 
 
+def word_spans(text: str | None) -> np.ndarray:
+    """Where each word of the whole text begins and ends; nothing if it has no letter."""
+    found = [m.span() for m in _WORD.finditer(text or "")]
+    return np.array(found if tokens(text) else [], np.int64).reshape(-1, 2)
+
+
 def word_features(word: str) -> list[str]:
     """Affixes of one to three letters, n-grams of two and three, and the word itself."""
     marked = f"^{word}$"
@@ -104,42 +111,73 @@ class LanguageModel:
             self._scores.append(z)
         return np.fromiter(map(self._rows.__getitem__, found), np.int32, len(found))
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
-        """The language that the words of each text most likely have, and its mean probability.
-
-        A text without a letter gives (None, 0.0).
-        """
-        out: list[tuple[str | None, float]] = [(None, 0.0)] * len(texts)
+    def _parts(self, texts: list, words_of) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """The potentials' rows of the texts' words in parts of bounded size, each with the place of its first text."""
         at = 0
-        while at < len(texts):  # parts of bounded size
+        while at < len(texts):
             if len(self._rows) > MAX_CACHED_WORDS:
                 self._rows, self._scores = {}, []
             rows, size, first = [], 0, at
             while at < len(texts) and size < MAX_PART_WORDS:
-                rows.append(self._potentials(tokens(texts[at])))
+                rows.append(self._potentials(words_of(texts[at])))
                 size += len(rows[-1])
                 at += 1
-            for i, mean in zip(*self._means(rows)):
+            yield first, rows
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
+        """The language that the words of each text most likely have, and its mean probability.
+
+        A text without a letter gives (None, 0.0).
+        """
+        out: list[tuple[str | None, float]] = [(None, 0.0)] * len(texts)
+        for first, rows in self._parts(texts, tokens):
+            order, lengths, active, starts, p = self._labels(rows)
+            total = np.zeros((len(order), len(self.languages)))
+            for t, n in enumerate(active):
+                total[:n] += p[starts[t] : starts[t + 1]]
+            for i, mean in zip(order.tolist(), total / lengths[:, None]):
                 out[first + i] = (self.languages[int(mean.argmax())], float(min(1.0, mean.max())))
         return out
 
-    def _means(self, rows: list[np.ndarray]) -> tuple[list[int], np.ndarray]:
+    def runs(self, texts: list[str | None]) -> list[list[tuple[int, int, int, str, float]]]:
+        """Each text's runs of neighbouring words whose likeliest language is the same.
+
+        A run is the place of its first character, the place after its last, its number of words,
+        the language and the mean probability of that language over the run's words.
+        """
+        spans = [word_spans(text) for text in texts]
+        out: list[list[tuple[int, int, int, str, float]]] = [[] for _ in texts]
+        for first, rows in self._parts(list(zip(texts, spans)), lambda x: [x[0][a:b].lower() for a, b in x[1]]):
+            order, lengths, _, starts, p = self._labels(rows)
+            best, chance = p.argmax(axis=1), p.max(axis=1)
+            for rank, (i, n) in enumerate(zip(order.tolist(), lengths.tolist())):
+                own = starts[:n] + rank
+                cuts = np.flatnonzero(np.diff(best[own], prepend=-1))
+                ends, sums = np.append(cuts[1:], n), np.add.reduceat(chance[own].astype(float), cuts)
+                span = spans[first + i]
+                out[first + i] = [
+                    (int(span[a, 0]), int(span[b - 1, 1]), int(b - a), self.languages[best[own[a]]], float(min(1.0, total / (b - a))))
+                    for a, b, total in zip(cuts, ends, sums)
+                ]
+        return out
+
+    def _labels(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Language probabilities of all words, in time-major order.
+
+        Also returns which texts have words, longest first, their lengths, and the steps' sizes and starts.
+        """
         lengths = np.array([len(r) for r in rows], np.int64)
         order = np.argsort(-lengths, kind="stable")
         order = order[lengths[order] > 0]
-        if not len(order):
-            return [], np.empty((0, len(self.languages)))
         lengths = lengths[order]
         active, starts = time_major(lengths)
+        if not len(order):
+            return order, lengths, active, starts, np.empty((0, len(self.languages)))
         packed = np.empty(starts[-1], np.int32)
         for rank, i in enumerate(order):
             packed[starts[: lengths[rank]] + rank] = rows[i]
         self._scores = [np.concatenate(self._scores)]
-        p = posteriors(self._scores[0][packed], active, starts, self.transitions, self.start)
-        total = np.zeros((len(order), len(self.languages)))
-        for t, n in enumerate(active):
-            total[:n] += p[starts[t] : starts[t + 1]]
-        return order.tolist(), total / lengths[:, None]
+        return order, lengths, active, starts, posteriors(self._scores[0][packed], active, starts, self.transitions, self.start)
 
 
 def spliced(texts: list[list[str]], labels: list[int], length: int, count: int, seed: int) -> tuple[list[list[str]], np.ndarray]:

@@ -61,6 +61,32 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(label, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
 
 
+def language_runs(docs: DataFrame) -> DataFrame:
+    """The languages inside every text of ``docs``: one row per run of words in one language.
+
+    Returns ``doc_id, run, start, length, n_words, lang, score``: ``run`` numbers a text's runs from 0,
+    ``start`` (from 0) and ``length`` count characters of the original text, and ``score`` is the mean
+    probability of the language over the run's words. Texts that are NULL or have no letter have no
+    runs, and nothing has any if no row has a language to learn from. Repeated rows repeat their runs.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs))
+    names = ["run", "start", "length", "n_words", "lang", "score"]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            found = model.runs(batch.column("text").to_pylist()) if model else []
+            rows = [(i, k, a, b - a, n, lang, p) for i, runs in enumerate(found) for k, (a, b, n, lang, p) in enumerate(runs)]
+            if rows:
+                text, *columns = zip(*rows)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *map(pa.array, columns)], ["doc_id", *names])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        label, f"doc_id {kind}, run bigint, start bigint, length bigint, n_words bigint, lang string, score double"
+    )
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Identify the language of every document of ``documents``."""
     return identify_languages(read(spark, base, "documents"))
