@@ -83,8 +83,11 @@ class NewsTables:
 
 
     def scored_once(self) -> NewsTables:
-        """These layers over scores that are written once, for results that read them several times."""
-        self.scored = written_scores(self.scored)
+        """These layers over scores that are written once, for results that read them several times.
+
+        Scored articles have every silver column but the long texts, so the marts read them too.
+        """
+        self.silver = self.scored = written_scores(self.scored)
         return self
 
 
@@ -579,7 +582,7 @@ def preview_of(t: NewsTables) -> DataFrame:
 
 
 def table_preview(spark, base, as_of=None):
-    return preview_of(NewsTables(spark, base, as_of))
+    return preview_of(NewsTables(spark, base, as_of).scored_once())
 
 
 # SQL access.

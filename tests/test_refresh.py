@@ -82,6 +82,11 @@ def test_preview_shows_each_table_in_its_order(spark, base):
     assert {r["name"] for r in found if r["table_name"] == "gold_regional_trends"} == {None}
 
 
+def test_preview_analyses_each_article_once(spark, base):
+    files = queries.table_preview(spark, base).inputFiles()
+    assert files and not [f for f in files if "raw_news_articles" in f]  # all five tables read the written scores
+
+
 def test_one_alert_per_article_across_restarts(spark, base, tmp_path):
     rows, landed, wh = read_table(spark, base, "raw_news_articles"), str(tmp_path / "landed"), str(tmp_path / "alerts")
     rows.write.parquet(f"{landed}/raw_news_articles")
