@@ -112,3 +112,16 @@ def test_salary_amounts(spark, text, low, high):
     silver = spark.createDataFrame([(["cto"], "europe", text)], "job_categories array<string>, region string, salary_range string")
     row = salary_bands(silver).first()
     assert (row["min_low"], row["max_high"]) == (low, high)
+
+
+def test_few_small_payloads_are_parsed_by_all_partitions(spark):
+    bodies = spark.createDataFrame([(n, "u", "linkedin", "CTO", "Berlin", AT, "<a/>") for n in range(50)], PAYLOADS_SCHEMA)
+    left = bodies.join(spark.range(10).withColumnRenamed("id", "payload_id"), "payload_id", "left_anti")
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert feeds.entries_of(left).rdd.getNumPartitions() == job_pages.card_chunks(left).rdd.getNumPartitions() == wanted > 1
+
+
+def test_bodies_are_not_read_again_for_each_entry(spark):
+    plan = feeds.entries_of(payload(spark, "<item/><item/>"))._jdf.queryExecution().optimizedPlan().toString()
+    after_split, generate, _ = plan.partition("Generate ")
+    assert generate and "body" not in after_split
